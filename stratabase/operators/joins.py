@@ -23,30 +23,40 @@ BROADCAST_ROWS_CONF = "stratabase.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 HOT_KEYS = 64           # most frequent keys checked for salting
 HOT_MIN_ROWS = 100_000  # a key is hot once it holds this many rows
+HOT_SAMPLE = 0.01       # share of rows sampled to find hot keys
 
 
 def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, top: int = HOT_KEYS, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """At most ``top`` non-NULL values of ``key`` that hold at least ``min_rows`` rows each."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hot_n"))
-    return (counts.where(F.col("_hot_n") >= min_rows)
+def hot_keys(df: DataFrame, key: str, top: int = HOT_KEYS, min_rows: int = HOT_MIN_ROWS,
+             sample: float = HOT_SAMPLE) -> DataFrame:
+    """At most ``top`` non-NULL values of ``key`` estimated to hold ``min_rows`` rows or more.
+
+    Estimated on a fixed-seed sample: detection only decides which keys are
+    spread out, so a miss costs speed, never rows.
+    """
+    sampled = df.sample(fraction=sample, seed=7) if sample < 1 else df
+    counts = sampled.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hot_n"))
+    return (counts.where(F.col("_hot_n") >= max(1, int(min_rows * min(sample, 1.0))))
             .orderBy(F.col("_hot_n").desc()).limit(top)
             .select(F.col(key).alias("_hot_key")))
 
 
 def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-               how: str = "left", *, right_rows: int | None = None,
-               salt_buckets: int | None = None) -> DataFrame:
+               how: str = "left", *, extra: Column | None = None,
+               right_rows: int | None = None, salt_buckets: int | None = None) -> DataFrame:
     """``left`` joined to ``right`` on ``left_key = right_key`` (NULL never matches).
 
     ``how`` is any join type that keeps the left side's rows as the driving
-    side: left, inner, left_semi or left_anti. Pass ``right_rows`` when the
-    lookup's size is already known.
+    side: left, inner, left_semi or left_anti. ``extra`` adds a non-equi
+    condition (a range test, say) evaluated on each key match. Pass
+    ``right_rows`` when the lookup's size is already known.
     """
     cond = F.col(left_key) == F.col(right_key)
+    if extra is not None:
+        cond = cond & extra
     rows = right.count() if right_rows is None else right_rows
     if rows <= broadcast_limit(left):
         return left.join(F.broadcast(right), cond, how)
