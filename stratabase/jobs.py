@@ -16,9 +16,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stratabase.operators.rows import preview_repair
-from stratabase.plans import checks, reports, silver
+from stratabase.plans import checks, pipelines, reports, silver
 from stratabase.plans.gold import Star, build_star
-from stratabase.sources.catalog import now
+from stratabase.session import scratch_path
+from stratabase.sources.catalog import Warehouse, now
 from stratabase.sources.tables import read_sources
 
 # As-of date of the CRM and ERP extracts: order dates run to the end of 2025.
@@ -87,6 +88,12 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_categories(sources(spark, source_dir)["erp_px_cat_g1v2"], now())
 
 
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver from the given tables (as bronze) into a new warehouse folder."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    return pipelines.load_silver(spark, wh, as_of(spark), now(), bronze=sources(spark, source_dir))
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_history(sources(spark, source_dir)["crm_cust_info"])
 
