@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, data_dir
+from stratabase.schemas import BRONZE_TABLES
 from stratabase import jobs
 from stratabase.plans import checks, gold, reports, silver
 
@@ -95,3 +97,19 @@ CASES = {
 def test_matches_reference_sql(name, spark, sf_dir, duck):
     job, sql, drop = CASES[name]
     assert_same_rows(job(spark, sf_dir), duck, sql, drop)
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    """DuckDB views over the small table set with NULLs, repeated rows and repeated keys."""
+    con = duckdb.connect()
+    for table in BRONZE_TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir('odd')}/{table}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_duck):
+    job, sql, drop = CASES[name]
+    assert_same_rows(job(spark, data_dir("odd")), odd_duck, sql, drop)
