@@ -91,23 +91,23 @@ def untrimmed_values(bronze: dict[str, DataFrame]) -> DataFrame:
 def approx_column_profile(bronze: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Rows, NULLs and a HyperLogLog++ distinct estimate for every column of every table.
 
-    One aggregate per table computes all of its columns in a single scan; the
-    estimate's relative standard deviation is ``rsd`` (1% by default).
+    Each table is scanned once and unpivoted to (column_name, value) pairs, so
+    the aggregate keeps one sketch per column group (merged map-side) rather
+    than one very wide buffer holding a sketch per column. Values are compared
+    by their exact text form; the estimate's relative standard deviation is
+    ``rsd`` (1% by default).
     """
     parts = []
     for table, df in bronze.items():
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for i, c in enumerate(df.columns):
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"),
-                     F.approx_count_distinct(c, rsd).alias(f"d{i}")]
-        wide = df.agg(*aggs)
-        rows = wide.select("rows", F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                     F.col(f"d{i}").alias("distinct_estimate"))
-            for i, c in enumerate(df.columns)])).alias("p"))
-        parts.append(rows.select(F.lit(table).alias("table_name"), "p.column_name",
-                                 F.col("rows").alias("row_count"), "p.null_count",
-                                 "p.distinct_estimate"))
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in df.columns])).alias("p")).select("p.*")
+        parts.append(pairs.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col("value").isNull()).alias("null_count"),
+            F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
+            .select(F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
+                    "distinct_estimate"))
     return union_all(parts)
 
 
