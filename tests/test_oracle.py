@@ -5,7 +5,8 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from conftest import data_dir
+from rowcompare import assert_same_rows
 from stratabase.schemas import BRONZE_TABLES
 from stratabase import jobs
 from stratabase.plans import checks, gold, reports, silver

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of_spark
+from conftest import data_dir
+from rowcompare import rows_of_spark
 from stratabase.plans.silver import clean_customers, clean_sales
 from stratabase.sources.tables import read_sources
 from stratabase.streaming import jobs as streams
