@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratabase.operators.rows import preview_repair
 from stratabase.plans import checks, pipelines, reports, silver
 from stratabase.plans.gold import Star, build_star
-from stratabase.session import scratch_path
+from stratabase.session import scratch_path, spread
 from stratabase.sources.catalog import Warehouse, now
 from stratabase.sources.tables import read_sources
 
@@ -46,17 +46,17 @@ def silver_tables(spark: SparkSession, source_dir: str,
 def star(spark: SparkSession, source_dir: str) -> Star:
     """The silver tables and gold star of ``source_dir``, built once per session.
 
-    The two shuffled silver tables and the fact are checkpointed; the
-    dimensions are fixed by their own key numbering.
+    Silver customers, products and sales and the fact are checkpointed, as a
+    refresh stores them; the dimensions are fixed by their own key numbering.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of(spark))
     if key not in _STARS:
         tables = silver_tables(spark, source_dir)
-        for name in ("crm_cust_info", "crm_prd_info"):
-            tables[name] = tables[name].checkpoint(eager=True)
+        for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
+            tables[name] = spread(tables[name]).checkpoint(eager=True)
         built = build_star(tables)
         _STARS[key] = Star(tables, built.dim_customers, built.dim_products,
-                           built.fact_sales.checkpoint(eager=True))
+                           spread(built.fact_sales).checkpoint(eager=True))
     return _STARS[key]
 
 
