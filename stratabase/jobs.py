@@ -98,6 +98,10 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_history(sources(spark, source_dir)["crm_cust_info"])
 
 
+def customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver.customer_changes(sources(spark, source_dir)["crm_cust_info"])
+
+
 def product_interval_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.product_interval_preview(sources(spark, source_dir)["crm_prd_info"])
 
