@@ -44,6 +44,7 @@ def load_bronze(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str])
             n = write_counted(rows, wh.table_path("bronze", table))
             return n, n
         loaded.append((table, wh.step("bronze", table, work)))
+    wh.flush_log()
     return spark.createDataFrame(loaded, "table_name STRING, rows_loaded BIGINT")
 
 
@@ -72,6 +73,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date,
             return counts["read"], write_counted(cleaned, wh.table_path("silver", table))
         written = wh.step("silver", table, work)
         out.append((table, counts["read"], written))
+    wh.flush_log()
     return spark.createDataFrame(out, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
 
@@ -90,6 +92,7 @@ def publish_gold(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
                            wh.read("gold", "dim_customers"))
     counts["fact_sales"] = wh.step("gold", "fact_sales", lambda: (None, write_counted(
         fact, wh.table_path("gold", "fact_sales"))))
+    wh.flush_log()
     return counts
 
 
@@ -106,6 +109,7 @@ def run_checks(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> dict[str,
     for name, build in reports.items():
         written[name] = wh.step("checks", name, lambda build=build, name=name: (
             None, write_counted(build().coalesce(1), wh.table_path("checks", name))))
+    wh.flush_log()
     return written
 
 

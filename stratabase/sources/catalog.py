@@ -76,6 +76,7 @@ class Warehouse:
     run_id: str = field(default_factory=lambda: dt.datetime.now().strftime("%Y%m%dT%H%M%S")
                         + "-" + uuid.uuid4().hex[:8])
     log_rows: list[dict] = field(default_factory=list)
+    _unwritten: list[dict] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
@@ -92,9 +93,12 @@ class Warehouse:
         return f"{self.root}/published"
 
     def step(self, layer: str, table: str, work: Callable[[], tuple[int | None, int]]) -> int:
-        """Run one table step, time it and append its run-log row; re-raise a failure.
+        """Run one table step, time it and record its run-log row; re-raise a failure.
 
-        ``work`` returns (rows_read, rows_written).
+        ``work`` returns (rows_read, rows_written). Rows of successful steps are
+        appended to the run log by ``flush_log`` (the load jobs call it once per
+        layer); a failed step is written at once, together with any rows
+        still pending, before the error is re-raised.
         """
         started = now()
         t0 = time.monotonic()
@@ -102,6 +106,7 @@ class Warehouse:
             rows_read, rows_written = work()
         except Exception as exc:
             self._log(layer, table, None, None, started, t0, "failed", str(exc)[:4000])
+            self.flush_log()
             raise
         self._log(layer, table, rows_read, rows_written, started, t0, "ok", None)
         return rows_written
@@ -114,11 +119,19 @@ class Warehouse:
                "duration_seconds": int((ended - started).total_seconds()),
                "status": status, "error_message": error}
         self.log_rows.append(row)
-        (self.spark.createDataFrame([row], struct(RUN_LOG_DDL))
+        self._unwritten.append(row)
+
+    def flush_log(self) -> None:
+        """Append the pending run-log rows to the persistent run log in one write."""
+        if not self._unwritten:
+            return
+        rows, self._unwritten = self._unwritten, []
+        (self.spark.createDataFrame(rows, struct(RUN_LOG_DDL))
          .coalesce(1).write.mode("append").parquet(self.run_log_path))
 
     def run_log(self, run_id: str | None = None) -> DataFrame:
         """The persistent run log, optionally for one run."""
+        self.flush_log()
         log = self.spark.read.schema(struct(RUN_LOG_DDL)).parquet(self.run_log_path)
         return log if run_id is None else log.where(F.col("run_id") == run_id)
 
