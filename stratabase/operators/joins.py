@@ -96,6 +96,23 @@ def lookup_keys(fact: DataFrame, dim: DataFrame, business_key: str, dim_business
     return keyed_join(fact, pairs, business_key, "_lk_bk", "left").drop("_lk_bk")
 
 
+def unresolved_keys(fact: DataFrame, keys: Sequence[str], label: str = "missing") -> DataFrame:
+    """Rows of a fact whose surrogate keys did not resolve, labelled by which ones.
+
+    ``label`` names the first missing key, or ``both`` when two keys are given
+    and neither resolved.
+    """
+    missing = [F.col(k).isNull() for k in keys]
+    any_missing = missing[0]
+    for m in missing[1:]:
+        any_missing = any_missing | m
+    names = [k.removesuffix("_key") for k in keys]
+    tag = F.when(missing[0] & missing[1], F.lit("both")) if len(keys) == 2 else None
+    for m, n in zip(missing, names):
+        tag = F.when(m, F.lit(n)) if tag is None else tag.when(m, F.lit(n))
+    return fact.where(any_missing).withColumn(label, tag)
+
+
 def orphans(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str,
             null_aware: bool = True) -> DataFrame:
     """Child rows whose key is not among the parent's keys.

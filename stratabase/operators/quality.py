@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratabase.functions.cleanse import col, prefer_source
+from stratabase.operators.joins import keyed_join
 
 # ---------------------------------------------------------------- predicates
 
@@ -86,9 +87,7 @@ def dates_out_of_order(df: DataFrame, first: str, *later: str) -> DataFrame:
 
 def inconsistent_measures(df: DataFrame, s: str, q: str, p: str) -> DataFrame:
     """The three measures of offending rows, sorted ascending with NULLs first."""
-    return (df.where(is_inconsistent_measure(s, q, p)).select(s, q, p)
-            .orderBy(F.col(s).asc_nulls_first(), F.col(q).asc_nulls_first(),
-                     F.col(p).asc_nulls_first()))
+    return sort_rows(df.where(is_inconsistent_measure(s, q, p)).select(s, q, p), [s, q, p])
 
 
 def future_dates(df: DataFrame, c: str, as_of: dt.date) -> DataFrame:
@@ -120,6 +119,19 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_co
     return counts.where((F.col(count_name) > 1) | any_null)
 
 
+def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
+    """Every row whose key occurs on more than one row, plus every row with a NULL key.
+
+    The repeated keys come from a grouped count (combined map-side) and pick
+    their rows out through a size-checked semi join, so a key with a huge
+    number of rows is never gathered in one place.
+    """
+    repeated = (duplicate_keys(df, [key]).where(F.col(key).isNotNull())
+                .select(F.col(key).alias("_dup_key")))
+    return keyed_join(df, repeated, key, "_dup_key", "left_semi").unionByName(
+        df.where(F.col(key).isNull()))
+
+
 def join_fanout(joined: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
     """Keys that occur more than once after an enrichment; NULL is an ordinary value."""
     counts = joined.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
@@ -156,11 +168,21 @@ def value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence
     return out
 
 
-def source_conflicts(joined: DataFrame, master: str, fallback: str) -> DataFrame:
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``cols``, NULL included as a value."""
+    return df.select(*cols).distinct()
+
+
+def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Ascending sort of a report on ``cols`` with NULLs first."""
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+
+
+def source_conflicts(joined: DataFrame, master: str, fallback: str,
+                     resolved: str = "gender") -> DataFrame:
     """Sorted distinct (master, fallback, resolved) combinations."""
-    return (joined.select(F.col(master), F.col(fallback)).distinct()
-            .withColumn("gender", prefer_source(master, fallback))
-            .orderBy(F.col(master).asc_nulls_first(), F.col(fallback).asc_nulls_first()))
+    pairs = distinct_values(joined, [master, fallback])
+    return sort_rows(pairs.withColumn(resolved, prefer_source(master, fallback)), [master, fallback])
 
 
 # ------------------------------------------------------------------- reports

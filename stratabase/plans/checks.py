@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from stratabase.functions.cleanse import strip_chars
 from stratabase.operators.history import rank_versions
-from stratabase.operators.joins import keyed_join, orphans
+from stratabase.operators.joins import orphans, unresolved_keys
 from stratabase.operators.quality import (
     count_report,
     duplicate_keys,
+    duplicate_rows,
     inconsistent_measures,
     invalid_int_dates,
     is_future,
@@ -72,10 +73,7 @@ def customer_duplicate_versions(bronze_customers: DataFrame) -> DataFrame:
     are picked out with a size-checked semi join, and ranks come from
     ``rank_versions``, which does not put a large id group in one task.
     """
-    dup_ids = (duplicate_keys(bronze_customers, ["cst_id"])
-               .where(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_dup_id")))
-    repeated = keyed_join(bronze_customers, dup_ids, "cst_id", "_dup_id", "left_semi")
-    rows = repeated.unionByName(bronze_customers.where(F.col("cst_id").isNull()))
+    rows = duplicate_rows(bronze_customers, "cst_id")
     ranked = rank_versions(rows, "cst_id", "cst_create_date", CUSTOMER_TIEBREAK, "flag_last")
     return ranked.withColumn("flag_last", F.col("flag_last").cast("int"))
 
@@ -173,10 +171,7 @@ def product_join_fanout(silver: dict[str, DataFrame]) -> DataFrame:
 
 def unresolved_fact_keys(fact: DataFrame) -> DataFrame:
     """Fact rows missing a product key, a customer key, or both."""
-    no_product, no_customer = F.col("product_key").isNull(), F.col("customer_key").isNull()
-    missing = (F.when(no_product & no_customer, "both").when(no_product, "product")
-               .when(no_customer, "customer"))
-    return fact.where(no_product | no_customer).withColumn("missing", missing)
+    return unresolved_keys(fact, ["product_key", "customer_key"])
 
 
 def gender_source_conflicts(silver: dict[str, DataFrame]) -> DataFrame:

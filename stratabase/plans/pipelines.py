@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratabase.plans import checks, gold, silver
 from stratabase.schemas import BRONZE_DDL, BRONZE_TABLES, GOLD_DDL, SILVER_DDL, bronze_schema
-from stratabase.sources.catalog import Warehouse, now, write_counted
+from stratabase.sources.catalog import Warehouse, full_refresh, now, write_counted
 from stratabase.sources.csv import csv_ingest
 from stratabase.sources.tables import conform
 
@@ -41,7 +41,7 @@ def load_bronze(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str])
     for table in BRONZE_TABLES:
         def work(table=table):
             rows = csv_ingest(spark, sources[table], bronze_schema(table))
-            n = write_counted(rows, wh.table_path("bronze", table))
+            n = full_refresh(rows, wh.table_path("bronze", table))
             return n, n
         loaded.append((table, wh.step("bronze", table, work)))
     wh.flush_log()
@@ -70,7 +70,7 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date,
             src = sources[table]
             counts["read"] = src.count()
             cleaned = conform(transform(src, as_of, stamp), SILVER_DDL[table])
-            return counts["read"], write_counted(cleaned, wh.table_path("silver", table))
+            return counts["read"], full_refresh(cleaned, wh.table_path("silver", table))
         written = wh.step("silver", table, work)
         out.append((table, counts["read"], written))
     wh.flush_log()

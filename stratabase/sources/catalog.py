@@ -62,6 +62,15 @@ def write_counted(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return int(obs.get["rows"])
 
 
+def full_refresh(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` with ``df`` in full, so a rerun never duplicates rows.
+
+    Paths come from ``Warehouse.table_path``: each run has its own folder, so
+    replacing a table never touches the copy that readers currently see.
+    """
+    return write_counted(df, path)
+
+
 def now() -> dt.datetime:
     """Wall-clock time with microsecond precision, read once per use."""
     return dt.datetime.now().replace(tzinfo=None)
