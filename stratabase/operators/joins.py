@@ -64,7 +64,9 @@ def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     buckets = salt_buckets or shuffle_partitions(left.sparkSession)
     hot = F.broadcast(hot_keys(left, left_key))
     marked = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    # Content plus input partition: deterministic on retry, and exact copies of a
+    # row that arrived in different partitions still spread over the buckets.
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.spark_partition_id())
     salted_left = marked.withColumn(
         "_salt", F.when(F.col("_hot_key").isNotNull(), F.pmod(row_hash, F.lit(buckets)))
         .otherwise(F.lit(0))).drop("_hot_key")

@@ -5,7 +5,11 @@ single partition, and a window partitioned by a skewed key sends the whole
 hot group to one task. ``dense_sequence`` instead:
 
 1. range-partitions on the full sort key (a hot group is split across many
-   partitions because the boundaries are drawn on the complete key),
+   partitions because the boundaries are drawn on the complete key); the
+   input partition id is the last tiebreak, so even exact copies of one row
+   spread over as many partitions as they arrived in. Every key is a pure
+   function of the row and of the task that read it, so a retried task
+   sends each row to the same partition,
 2. sorts within each partition and records each row's position,
 3. checkpoints to the shared folder so the sampled boundaries and positions
    stay fixed even if tasks are retried,
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from stratabase.session import shared_dir, shuffle_partitions
 
 _POS = "_seq_pos"
+_TIE = "_seq_tie"
 _PID = "_seq_pid"
 _LOCAL = "_seq_local"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
@@ -44,8 +49,9 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], name: str,
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints need the shared folder
     n = num_partitions or shuffle_partitions(spark)
-    keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    ranged = (df.repartitionByRange(n, *keys)
+    keys = [F.col(b).asc_nulls_first() for b in by] + list(order) + [F.col(_TIE).asc()]
+    ranged = (df.withColumn(_TIE, F.spark_partition_id())
+              .repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn(_POS, F.monotonically_increasing_id())
               .checkpoint(eager=True)

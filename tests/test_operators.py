@@ -129,3 +129,15 @@ def test_inconsistent_measures_use_signed_price(spark):
                                "s INT, q INT, p INT")
     got = [tuple(r) for r in quality.inconsistent_measures(df, "s", "q", "p").collect()]
     assert got == [(None, 1, 1), (0, 2, 10), (20, 2, -10)]
+
+
+def test_dense_sequence_spreads_exact_copies(spark):
+    # Made-up rows: one row copied 800 times, arriving in 8 input partitions.
+    copies = spark.createDataFrame([(5, "same")] * 800, "v INT, s STRING").repartition(8)
+    out = sequence.dense_sequence(copies, [F.col("v").asc(), F.col("s").asc()], "n",
+                                  num_partitions=8)
+    numbers = sorted(r.n for r in out.collect())
+    assert numbers == list(range(1, 801))
+    sizes = (out.groupBy(F.spark_partition_id().alias("p")).count()
+             .where(F.col("count") > 0).count())
+    assert sizes > 1
