@@ -216,11 +216,13 @@ def product_pairs(silver_sales: DataFrame, min_orders: int = 10) -> DataFrame:
     frequent = (baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") >= min_orders).select(F.col("product").alias("_fp")))
     kept = keyed_join(baskets, frequent, "product", "_fp", "left_semi")
-    a = kept.select(F.col("order"), F.col("product").alias("product_a"))
-    b = kept.select(F.col("order").alias("_order_b"), F.col("product").alias("product_b"))
-    pairs = a.join(b, (F.col("order") == F.col("_order_b"))
-                   & (F.col("product_a") < F.col("product_b")))
-    counts = (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+    # Both sides are the same plan, so Spark shuffles the baskets once and reuses it.
+    a, b = kept.alias("a"), kept.alias("b")
+    pairs = a.join(b, (F.col("a.order") == F.col("b.order"))
+                   & (F.col("a.product") < F.col("b.product")))
+    counts = (pairs.groupBy(F.col("a.product").alias("product_a"),
+                            F.col("b.product").alias("product_b"))
+              .agg(F.count(F.lit(1)).alias("order_count"))
               .where(F.col("order_count") >= min_orders))
     return counts.withColumn("support", _share(F.col("order_count"), F.lit(orders)))
 
