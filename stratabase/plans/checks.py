@@ -89,24 +89,22 @@ def untrimmed_values(bronze: dict[str, DataFrame]) -> DataFrame:
 def approx_column_profile(bronze: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Rows, NULLs and a HyperLogLog++ distinct estimate for every column of every table.
 
-    Each table is scanned once and unpivoted to (column_name, value) pairs, so
-    the aggregate keeps one sketch per column group (merged map-side) rather
-    than one very wide buffer holding a sketch per column. Values are compared
-    by their exact text form; the estimate's relative standard deviation is
-    ``rsd`` (1% by default).
+    Every table is scanned once and unpivoted to (table_name, column_name,
+    value) triples; the triples of all tables feed one aggregate, which keeps
+    one sketch per column (merged map-side). Values are compared by their
+    exact text form; the estimate's relative standard deviation is ``rsd``
+    (1% by default).
     """
-    parts = []
-    for table, df in bronze.items():
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+    triples = union_all([
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(c).cast("string").alias("value"))
             for c in df.columns])).alias("p")).select("p.*")
-        parts.append(pairs.groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
-            F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
-            .select(F.lit(table).alias("table_name"), "column_name", "row_count", "null_count",
-                    "distinct_estimate"))
-    return union_all(parts)
+        for table, df in bronze.items()])
+    return triples.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
 
 
 def coded_value_profile(bronze: dict[str, DataFrame]) -> DataFrame:
