@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stratabase.session import shuffle_partitions
 
 BROADCAST_ROWS_CONF = "stratabase.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000  # about 50 MB for a two-column lookup
 HOT_KEYS = 64           # most frequent keys checked for salting
 HOT_MIN_ROWS = 100_000  # a key is hot once it holds this many rows
 HOT_SAMPLE = 0.01       # share of rows sampled to find hot keys
