@@ -115,3 +115,26 @@ def odd_duck():
 def test_matches_reference_sql_on_odd_rows(name, spark, odd_duck):
     job, sql, drop = CASES[name]
     assert_same_rows(job(spark, data_dir("odd")), odd_duck, sql, drop)
+
+
+def test_star_through_salted_shuffle_joins(spark, sf_dir, duck, monkeypatch):
+    """With broadcasting disabled and hot keys salted, the star and its reports are unchanged."""
+    from stratabase.operators import joins
+
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 500)
+    monkeypatch.setattr(joins, "HOT_SAMPLE", 1.0)
+    spark.conf.set(joins.BROADCAST_ROWS_CONF, "0")
+    try:
+        built = gold.build_star(jobs.silver_tables(spark, sf_dir))
+        plan = built.fact_sales._jdf.queryExecution().optimizedPlan().toString()
+        assert "_salt" in plan
+        assert_same_rows(built.fact_sales, duck, _select("fact_sales"))
+        assert_same_rows(reports.sales_by_country(built), duck, reports.SALES_BY_COUNTRY_SQL)
+        assert_same_rows(reports.sales_at_version_cost(built.silver["crm_sales_details"],
+                                                       built.silver["crm_prd_info"]),
+                         duck, reports.SALES_AT_VERSION_COST_SQL)
+        assert_same_rows(checks.orphan_sales_products(
+            jobs.sources(spark, sf_dir)["crm_sales_details"], built.silver["crm_prd_info"]),
+            duck, checks.ORPHAN_SALES_PRODUCTS_SQL)
+    finally:
+        spark.conf.unset(joins.BROADCAST_ROWS_CONF)
