@@ -7,7 +7,8 @@ never shuffled. Over the limit the join shuffles, and keys of the big side
 that hold a large share of its rows (one product can carry a tenth of all
 sales) are salted: their rows spread over ``salt_buckets`` sub-keys and the
 matching lookup rows are replicated once per sub-key. The heavy-hitter list
-is a top-k with a fixed k, so it is always small enough to broadcast.
+is a top-k with a fixed k, found by a small job on a sample, so it is always
+small enough to pass along as literals.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def hot_keys(df: DataFrame, key: str, top: int = HOT_KEYS, min_rows: int = HOT_MIN_ROWS,
-             sample: float = HOT_SAMPLE) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, top: int | None = None, min_rows: int | None = None,
+             sample: float | None = None) -> DataFrame:
     """At most ``top`` non-NULL values of ``key`` estimated to hold ``min_rows`` rows or more.
 
     Estimated on a fixed-seed sample: detection only decides which keys are
-    spread out, so a miss costs speed, never rows.
+    spread out, so a miss costs speed, never rows. Unset arguments take the
+    module settings ``HOT_KEYS``, ``HOT_MIN_ROWS`` and ``HOT_SAMPLE``.
     """
+    top = HOT_KEYS if top is None else top
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
+    sample = HOT_SAMPLE if sample is None else sample
     sampled = df.sample(fraction=sample, seed=7) if sample < 1 else df
     counts = sampled.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_hot_n"))
     return (counts.where(F.col("_hot_n") >= max(1, int(min_rows * min(sample, 1.0))))
@@ -46,13 +51,16 @@ def hot_keys(df: DataFrame, key: str, top: int = HOT_KEYS, min_rows: int = HOT_M
 
 def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                how: str = "left", *, extra: Column | None = None,
-               right_rows: int | None = None, salt_buckets: int | None = None) -> DataFrame:
+               right_rows: int | None = None, salt_buckets: int | None = None,
+               hot_from: DataFrame | None = None) -> DataFrame:
     """``left`` joined to ``right`` on ``left_key = right_key`` (NULL never matches).
 
     ``how`` is any join type that keeps the left side's rows as the driving
     side: left, inner, left_semi or left_anti. ``extra`` adds a non-equi
     condition (a range test, say) evaluated on each key match. Pass
-    ``right_rows`` when the lookup's size is already known.
+    ``right_rows`` when the lookup's size is already known, and ``hot_from``
+    when ``left`` is derived from a cheaper table that carries the same key
+    column, so that finding heavy keys does not recompute ``left``.
     """
     cond = F.col(left_key) == F.col(right_key)
     if extra is not None:
@@ -61,20 +69,20 @@ def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     if rows <= broadcast_limit(left):
         return left.join(F.broadcast(right), cond, how)
 
+    # At most HOT_KEYS values: a proven bound, so they travel as literals.
+    hot = [r["_hot_key"] for r in hot_keys(hot_from if hot_from is not None else left,
+                                           left_key).collect()]
+    if not hot:
+        return left.join(right, cond, how)
     buckets = salt_buckets or shuffle_partitions(left.sparkSession)
-    hot = F.broadcast(hot_keys(left, left_key))
-    marked = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
     # Content plus input partition: deterministic on retry, and exact copies of a
     # row that arrived in different partitions still spread over the buckets.
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.spark_partition_id())
-    salted_left = marked.withColumn(
-        "_salt", F.when(F.col("_hot_key").isNotNull(), F.pmod(row_hash, F.lit(buckets)))
-        .otherwise(F.lit(0))).drop("_hot_key")
-    replicated = (right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
-                  .withColumn("_rsalt", F.explode(
-                      F.when(F.col("_hot_key").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                      .otherwise(F.array(F.lit(0)))))
-                  .drop("_hot_key"))
+    salted_left = left.withColumn("_salt", F.when(F.col(left_key).isin(hot),
+                                                  F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    replicated = right.withColumn("_rsalt", F.explode(
+        F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
+        .otherwise(F.array(F.lit(0))))).withColumn("_rsalt", F.col("_rsalt").cast("long"))
     joined = salted_left.join(replicated, cond & (F.col("_salt") == F.col("_rsalt")), how)
     return joined.drop("_salt", "_rsalt")
 
@@ -92,10 +100,11 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) ->
 
 
 def lookup_keys(fact: DataFrame, dim: DataFrame, business_key: str, dim_business_key: str,
-                surrogate: str) -> DataFrame:
+                surrogate: str, hot_from: DataFrame | None = None) -> DataFrame:
     """Swap a business key for the dimension's surrogate key, keeping misses with a NULL key."""
     pairs = dim.select(F.col(dim_business_key).alias("_lk_bk"), F.col(surrogate))
-    return keyed_join(fact, pairs, business_key, "_lk_bk", "left").drop("_lk_bk")
+    return keyed_join(fact, pairs, business_key, "_lk_bk", "left",
+                      hot_from=hot_from).drop("_lk_bk")
 
 
 def unresolved_keys(fact: DataFrame, keys: Sequence[str], label: str = "missing") -> DataFrame:

@@ -85,7 +85,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
     with_product = lookup_keys(lines, products, "sls_prd_key", "product_number", "product_key")
     with_customer = lookup_keys(with_product, customers, "sls_cust_id", "customer_id",
-                                "customer_key")
+                                "customer_key", hot_from=lines)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

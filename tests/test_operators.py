@@ -86,7 +86,7 @@ def test_salted_join_equals_plain_join(spark, tiny_broadcast_limit, how, monkeyp
     want = left.join(right, left.k == right.rk, how)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     plan = got._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
+    assert "_salt" in plan and "BroadcastHint" not in plan
 
 
 def test_orphans_follow_not_in(spark):
