@@ -51,12 +51,14 @@ def star(spark: SparkSession, source_dir: str) -> Star:
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of(spark))
     if key not in _STARS:
-        tables = silver_tables(spark, source_dir)
+        raw = sources(spark, source_dir)
+        tables = silver.build_silver(raw, as_of(spark))
         for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
-            tables[name] = spread(tables[name]).checkpoint(eager=True)
+            tables[name] = spread(tables[name], like=raw[name]).checkpoint(eager=True)
         built = build_star(tables)
+        fact = spread(built.fact_sales, like=raw["crm_sales_details"])
         _STARS[key] = Star(tables, built.dim_customers, built.dim_products,
-                           spread(built.fact_sales).checkpoint(eager=True))
+                           fact.checkpoint(eager=True))
     return _STARS[key]
 
 

@@ -62,13 +62,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df, partitions: int | None = None):
+def spread(df, like=None, partitions: int | None = None):
     """Round-robin ``df`` over at least the cluster's default parallelism before storing it.
 
     A table read from a few large files arrives in few partitions; every
     reader of its stored copy would inherit that. Round-robin placement is
-    even whatever the keys, so a hot key cannot skew the stored copy. Tables
-    that already have enough partitions are returned unchanged.
+    even whatever the keys, so a hot key cannot skew the stored copy. The
+    decision is taken on ``like`` (default ``df``), which should be the plain
+    source scan ``df`` derives from: counting a scan's splits is cheap, while
+    asking a plan with shuffles for its partition count would run it. Tables
+    whose source already has enough splits are returned unchanged.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+    source = df if like is None else like
+    return df if source.rdd.getNumPartitions() >= target else df.repartition(target)
