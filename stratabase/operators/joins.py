@@ -124,6 +124,32 @@ def unresolved_keys(fact: DataFrame, keys: Sequence[str], label: str = "missing"
     return fact.where(any_missing).withColumn(label, tag)
 
 
+def with_orphan_flag(child: DataFrame, parent: DataFrame, child_key: Column | str,
+                     parent_key: str, name: str) -> DataFrame:
+    """``child`` plus a boolean ``name``: whether the row's key is NOT IN the parent's keys.
+
+    Follows SQL ``NOT IN`` like ``orphans`` (decided from one single-row
+    aggregate of the parent), but keeps every child row, so several orphan
+    tests and other row checks can be counted in a single scan of the child.
+    The distinct parent keys are attached with a left join through
+    ``keyed_join``; being distinct, they never multiply a child row.
+    """
+    key = F.col(child_key) if isinstance(child_key, str) else child_key
+    parent_keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    flags = parent_keys.agg(F.count(F.lit(1)).alias("rows"),
+                            F.count_if(F.col("_parent_key").isNull()).alias("nulls")).first()
+    if flags["nulls"] > 0:
+        return child.withColumn(name, F.lit(False))
+    if flags["rows"] == 0:
+        return child.withColumn(name, F.lit(True))
+    distinct_keys = parent_keys.distinct().select(F.col("_parent_key").alias(f"_{name}_key"))
+    keyed = child.withColumn(f"_{name}_child", key)
+    joined = keyed_join(keyed, distinct_keys, f"_{name}_child", f"_{name}_key", "left")
+    flagged = joined.withColumn(name, F.col(f"_{name}_child").isNotNull()
+                                & F.col(f"_{name}_key").isNull())
+    return flagged.drop(f"_{name}_child", f"_{name}_key")
+
+
 def orphans(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str,
             null_aware: bool = True) -> DataFrame:
     """Child rows whose key is not among the parent's keys.

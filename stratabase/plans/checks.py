@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratabase.functions.cleanse import strip_chars
 from stratabase.operators.history import rank_versions
-from stratabase.operators.joins import orphans, unresolved_keys
+from stratabase.operators.joins import orphans, unresolved_keys, with_orphan_flag
 from stratabase.operators.quality import (
     count_report,
     duplicate_keys,
@@ -195,6 +195,18 @@ def _untrimmed_counts(cols: list[str]) -> dict:
     return {f"untrimmed:{c}": F.count_if(F.coalesce(is_untrimmed(c), F.lit(False))) for c in cols}
 
 
+def _sales_with_orphan_flags(sales: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
+    """Order lines flagged for unknown product numbers and customer ids (NOT IN rules).
+
+    Both flags ride along with the row-level checks, so a suite scans the
+    sales table once.
+    """
+    flagged = with_orphan_flag(sales, silver["crm_prd_info"], "sls_prd_key", "prd_key",
+                               "_orphan_product")
+    return with_orphan_flag(flagged, silver["crm_cust_info"], "sls_cust_id", "cst_id",
+                            "_orphan_customer")
+
+
 def _count_groups(layer: str, table: str, check: str, groups: DataFrame) -> DataFrame:
     return count_report(layer, table, check, groups)
 
@@ -216,15 +228,13 @@ def check_bronze(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
         report_rows(L, "crm_sales_details", {
             **_untrimmed_counts(["sls_ord_num", "sls_prd_key"]),
             **{f"invalid_date:{c}": F.count_if(is_invalid_int_date(c)) for c in SALES_DATES},
+            "orphan:sls_prd_key": F.count_if("_orphan_product"),
+            "orphan:sls_cust_id": F.count_if("_orphan_customer"),
             "date_order:sls_order_dt": F.count_if(
                 is_out_of_order("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
             "inconsistent_measures:sls_sales": F.count_if(
                 is_inconsistent_measure("sls_sales", "sls_quantity", "sls_price")),
-        }, sales),
-        count_report(L, "crm_sales_details", "orphan:sls_prd_key",
-                     orphan_sales_products(sales, silver["crm_prd_info"])),
-        count_report(L, "crm_sales_details", "orphan:sls_cust_id",
-                     orphan_sales_customers(sales, silver["crm_cust_info"])),
+        }, _sales_with_orphan_flags(sales, silver)),
         report_rows(L, "erp_cust_az12", {"future_date:bdate": F.count_if(is_future("bdate", as_of))},
                     bronze["erp_cust_az12"]),
         count_report(L, "erp_loc_a101", "orphan:cid",
@@ -250,15 +260,13 @@ def check_silver(silver: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
         }, prd),
         report_rows(L, "crm_sales_details", {
             **_untrimmed_counts(["sls_ord_num", "sls_prd_key"]),
+            "orphan:sls_prd_key": F.count_if("_orphan_product"),
+            "orphan:sls_cust_id": F.count_if("_orphan_customer"),
             "date_order:sls_order_dt": F.count_if(
                 is_out_of_order("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
             "inconsistent_measures:sls_sales": F.count_if(
                 is_inconsistent_measure("sls_sales", "sls_quantity", "sls_price")),
-        }, sales),
-        count_report(L, "crm_sales_details", "orphan:sls_prd_key",
-                     orphan_sales_products(sales, prd)),
-        count_report(L, "crm_sales_details", "orphan:sls_cust_id",
-                     orphan_sales_customers(sales, cust)),
+        }, _sales_with_orphan_flags(sales, silver)),
         report_rows(L, "erp_cust_az12", {"future_date:bdate": F.count_if(is_future("bdate", as_of))},
                     silver["erp_cust_az12"]),
     ]

@@ -141,3 +141,13 @@ def test_dense_sequence_spreads_exact_copies(spark):
     sizes = (out.groupBy(F.spark_partition_id().alias("p")).count()
              .where(F.col("count") > 0).count())
     assert sizes > 1
+
+
+@pytest.mark.parametrize("parent_rows", [[(1,)], [(1,), (None,)], []])
+def test_orphan_flag_agrees_with_orphan_listing(spark, parent_rows):
+    child = spark.createDataFrame([(1,), (2,), (None,), (2,)], "k INT")
+    parent = spark.createDataFrame(parent_rows, "p INT")
+    flagged = joins.with_orphan_flag(child, parent, "k", "p", "orphan")
+    assert flagged.count() == child.count()
+    listed = sorted((r.k for r in joins.orphans(child, parent, "k", "p").collect()), key=str)
+    assert sorted((r.k for r in flagged.where("orphan").collect()), key=str) == listed
