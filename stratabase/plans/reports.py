@@ -133,6 +133,7 @@ def sales_by_category(star: Star) -> DataFrame:
     out = (tagged.groupBy("category", "subcategory")
            .agg(F.sum("lines").cast("long").alias("line_count"), _sum0("units").alias("quantity"),
                 _sum0("rev").alias("revenue")))
+    # One row per catalogue (category, subcategory) pair: a small, fixed-size table.
     total = F.sum("revenue").over(Window.partitionBy())
     return out.withColumn("revenue_share", _share(F.col("revenue"), total))
 

@@ -70,3 +70,16 @@ def test_clean_sales_stream_matches_batch(spark, scratch):
         part.write.mode("append").parquet(bronze)
         streams.run_to_end(streams.clean_sales_stream(spark, bronze, out, ck))
     assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(clean_sales(sales))
+
+
+def test_replayed_batch_overwrites_its_own_output(spark, scratch):
+    out = f"{scratch}/out"
+    write = streams._batch_writer(out)
+    first = spark.createDataFrame([("2024-01-01", 3, 30)], "order_date STRING, line_count BIGINT, revenue BIGINT")
+    write(first, 0)
+    second = spark.createDataFrame([("2024-01-01", 5, 70)], "order_date STRING, line_count BIGINT, revenue BIGINT")
+    write(second, 1)
+    write(second, 1)  # the same batch delivered again after a restart
+    rows = streams.read_latest(spark, out, "order_date").collect()
+    assert [(r.order_date, r.line_count, r.revenue) for r in rows] == [("2024-01-01", 5, 70)]
+    assert spark.read.parquet(out).count() == 2
