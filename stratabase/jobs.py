@@ -104,6 +104,10 @@ def customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_changes(sources(spark, source_dir)["crm_cust_info"])
 
 
+def product_version_ties(spark: SparkSession, source_dir: str) -> DataFrame:
+    return silver.product_version_ties(sources(spark, source_dir)["crm_prd_info"])
+
+
 def product_interval_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.product_interval_preview(sources(spark, source_dir)["crm_prd_info"])
 

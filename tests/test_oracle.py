@@ -29,6 +29,7 @@ CASES = {
                           ("dwh_create_date",)),
     "customer_history": (jobs.customer_history, silver.CUSTOMER_HISTORY_SQL, ()),
     "customer_changes": (jobs.customer_changes, silver.CUSTOMER_CHANGES_SQL, ()),
+    "product_version_ties": (jobs.product_version_ties, silver.PRODUCT_VERSION_TIES_SQL, ()),
     "product_interval_preview": (jobs.product_interval_preview,
                                  silver.PRODUCT_INTERVAL_PREVIEW_SQL, ()),
     "dim_customers": (jobs.dim_customers, _select("dim_customers"), ()),
