@@ -21,13 +21,19 @@ repeating input:
 Stateful results are written by ``foreachBatch`` into one folder per batch
 id (``batch_id=N``); a replayed batch overwrites its own folder with the same
 rows, which makes the write idempotent. Readers take, per key, the row of the
-highest batch id (``read_latest``).
+highest batch id (``read_latest``). ``compact_result`` folds all batches up to
+the newest into a snapshot under ``_snapshots/`` (a folder Spark's file
+reader skips) and then records it in a commit table; readers start from the
+newest committed snapshot and read only the batches after it, so reads stop
+growing with the number of batches. A snapshot that was being written when a
+job stopped is never committed and never read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -112,14 +118,83 @@ def latest_customers_stream(spark: SparkSession, source_path: str, result_path:
     return _trigger(writer, available_now, interval).start()
 
 
-def read_latest(spark: SparkSession, result_path: str, key: str) -> DataFrame:
-    """Per key, the row written by the highest batch id of a ``foreachBatch`` result."""
+SNAPSHOT = "snapshot_id"
+
+
+def _snapshot_paths(result_path: str) -> tuple[str, str]:
+    root = f"{result_path.rstrip('/')}/_snapshots"
+    return f"{root}/data", f"{root}/committed"
+
+
+def _latest_snapshot(spark: SparkSession, result_path: str) -> int | None:
+    _, committed = _snapshot_paths(result_path)
+    try:
+        row = spark.read.parquet(committed).agg(F.max(SNAPSHOT).alias("s")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row["s"]
+
+
+def result_rows(spark: SparkSession, result_path: str) -> DataFrame:
+    """Rows of a ``foreachBatch`` result still needed: the newest committed snapshot
+    (tagged with its batch id) and the batches written after it."""
     written = spark.read.parquet(result_path)
-    cols = [c for c in written.columns if c not in (key, BATCH)]
-    latest = written.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
+    snapshot = _latest_snapshot(spark, result_path)
+    if snapshot is None:
+        return written
+    data, _ = _snapshot_paths(result_path)
+    base = (spark.read.parquet(f"{data}/{SNAPSHOT}={snapshot}")
+            .withColumn(BATCH, F.lit(snapshot).cast(written.schema[BATCH].dataType)))
+    return written.where(F.col(BATCH) > snapshot).unionByName(base.select(*written.columns))
+
+
+def _latest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    cols = [c for c in rows.columns if c not in (key, BATCH)]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def read_latest(spark: SparkSession, result_path: str, key: str) -> DataFrame:
+    """Per key, the row written by the highest batch id of a ``foreachBatch`` result."""
+    return _latest_per_key(result_rows(spark, result_path), key)
+
+
+def compact_result(spark: SparkSession, result_path: str,
+                   reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold every batch written so far into a committed snapshot; returns its batch id.
+
+    ``reduce`` turns the needed rows (``result_rows``) into one row per key in
+    the batch output's columns. Run it while the stream is stopped (between
+    ``availableNow`` runs, say), so that no batch folder is half-written;
+    batches written afterwards simply follow the snapshot.
+    """
+    rows = result_rows(spark, result_path)
+    newest = rows.agg(F.max(BATCH).alias("b")).first()["b"]
+    if newest is None or newest == _latest_snapshot(spark, result_path):
+        return newest
+    data, committed = _snapshot_paths(result_path)
+    reduce(rows.where(F.col(BATCH) <= newest)).write.mode("overwrite").parquet(
+        f"{data}/{SNAPSHOT}={newest}")
+    (spark.createDataFrame([(int(newest),)], f"{SNAPSHOT} BIGINT")
+     .coalesce(1).write.mode("append").parquet(committed))
+    return newest
+
+
+def compact_daily_revenue(spark: SparkSession, result_path: str) -> int | None:
+    return compact_result(spark, result_path,
+                          lambda rows: _latest_per_key(rows, "order_date"))
+
+
+def _best_customer_versions(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("cst_id").agg(F.min(F.struct("rank", "cst_create_date")).alias("w"))
+    return best.select("cst_id", F.col("w.rank").alias("rank"),
+                       F.col("w.cst_create_date").alias("cst_create_date"))
+
+
+def compact_latest_customers(spark: SparkSession, result_path: str) -> int | None:
+    return compact_result(spark, result_path, _best_customer_versions)
+
+
 def daily_revenue_table(spark: SparkSession, result_path: str) -> DataFrame:
     return read_latest(spark, result_path, "order_date").select("order_date", "line_count",
                                                                 "revenue")
@@ -131,8 +206,8 @@ def latest_customers_table(spark: SparkSession, result_path: str) -> DataFrame:
     The winner rule is order independent, so the minimum rank over every
     batch's output is the winner over all rows seen so far.
     """
-    written = spark.read.parquet(result_path)
-    best = written.groupBy("cst_id").agg(F.min(F.struct("rank", "cst_create_date")).alias("w"))
+    best = _best_customer_versions(result_rows(spark, result_path))
+    best = best.select("cst_id", F.struct("rank", "cst_create_date").alias("w"))
     r = "w.rank"
     return best.select(
         "cst_id",

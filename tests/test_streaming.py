@@ -83,3 +83,28 @@ def test_replayed_batch_overwrites_its_own_output(spark, scratch):
     rows = streams.read_latest(spark, out, "order_date").collect()
     assert [(r.order_date, r.line_count, r.revenue) for r in rows] == [("2024-01-01", 5, 70)]
     assert spark.read.parquet(out).count() == 2
+
+
+def test_compaction_keeps_results_and_later_batches(spark, scratch):
+    sales = read_sources(spark, data_dir("sf0.001"))["crm_sales_details"]
+    customers = read_sources(spark, data_dir("sf0.001"))["crm_cust_info"]
+    bronze, out, ck = f"{scratch}/bronze", f"{scratch}/out", f"{scratch}/ck"
+    src, cout, cck = f"{scratch}/src", f"{scratch}/cout", f"{scratch}/cck"
+    sales_parts, cust_parts = _chunks(sales, 3), _chunks(customers, 3)
+    for i in range(3):
+        sales_parts[i].write.mode("append").parquet(bronze)
+        streams.run_to_end(streams.daily_revenue_stream(spark, bronze, out, ck))
+        cust_parts[i].write.mode("append").parquet(src)
+        streams.run_to_end(streams.latest_customers_stream(spark, src, cout, cck))
+        if i == 1:
+            assert streams.compact_daily_revenue(spark, out) is not None
+            assert streams.compact_latest_customers(spark, cout) is not None
+    want = (clean_sales(sales).where(F.col("sls_order_dt").isNotNull())
+            .groupBy(F.col("sls_order_dt").alias("order_date"))
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("revenue")))
+    assert rows_of_spark(streams.daily_revenue_table(spark, out)) == rows_of_spark(want)
+    assert rows_of_spark(streams.latest_customers_table(spark, cout)) == rows_of_spark(
+        clean_customers(customers))
+    needed = streams.result_rows(spark, out)
+    assert needed.count() < spark.read.parquet(out).count()
