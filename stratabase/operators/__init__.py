@@ -1,0 +1 @@
+"""Reusable DataFrame operators: numbering, versions, sized joins, quality listings."""

@@ -1,0 +1 @@
+"""Reading extracts, writing run-scoped tables, publishing and the run log."""

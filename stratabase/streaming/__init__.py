@@ -1,0 +1 @@
+"""Structured Streaming loads with durable progress and idempotent result writes."""
