@@ -16,6 +16,8 @@ import datetime as dt
 import inspect
 import os
 
+from pyspark.sql import DataFrame
+
 from stratabase import jobs
 from stratabase.plans.pipelines import warehouse_refresh
 from stratabase.schemas import BRONZE_TABLES
@@ -23,7 +25,8 @@ from stratabase.session import build_session
 
 RUNNABLE = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__
-                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"])
+                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+                  and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame))
 
 
 def _extract_paths(folder: str) -> dict[str, str]:
