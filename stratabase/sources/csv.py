@@ -40,6 +40,9 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.options(**READ_OPTIONS).option("mode", mode).schema(schema).csv(path)
 
 
+SOURCE_FILE = "_source_file"
+
+
 @dataclass
 class QuarantinedLoad:
     """Result of a load that set malformed lines aside."""
@@ -47,6 +50,7 @@ class QuarantinedLoad:
     rejected: DataFrame      # raw_line of each malformed line
     loaded: int
     rejected_count: int
+    per_file: DataFrame      # source_file, loaded, rejected: one row per extract file
 
 
 def ingest_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
@@ -61,12 +65,16 @@ def ingest_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     parsed = (spark.read.options(**READ_OPTIONS).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", CORRUPT).schema(with_corrupt).csv(path))
-    flagged = parsed.withColumn(REJECTED, F.col(CORRUPT).isNotNull())
+    flagged = parsed.select("*", F.col(CORRUPT).isNotNull().alias(REJECTED),
+                            F.col("_metadata.file_path").alias(SOURCE_FILE))
     flagged.write.mode("overwrite").partitionBy(REJECTED).parquet(out_path)
     stored = spark.read.schema(T.StructType(list(with_corrupt.fields) + [
+        T.StructField(SOURCE_FILE, T.StringType()),
         T.StructField(REJECTED, T.BooleanType())])).parquet(out_path)
     good = stored.where(~F.col(REJECTED)).select(*[f.name for f in schema.fields])
     rejected = stored.where(F.col(REJECTED)).select(F.col(CORRUPT).alias("raw_line"))
-    counts = {r[REJECTED]: r["n"] for r in
-              stored.groupBy(REJECTED).agg(F.count(F.lit(1)).alias("n")).collect()}
-    return QuarantinedLoad(good, rejected, counts.get(False, 0), counts.get(True, 0))
+    per_file = stored.groupBy(F.col(SOURCE_FILE).alias("source_file")).agg(
+        F.count_if(~F.col(REJECTED)).alias("loaded"), F.count_if(F.col(REJECTED)).alias("rejected"))
+    totals = per_file.agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")).first()
+    return QuarantinedLoad(good, rejected, int(totals["loaded"] or 0), int(totals["rejected"] or 0),
+                           per_file)

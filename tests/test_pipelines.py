@@ -67,6 +67,9 @@ def test_quarantine_keeps_good_rows_and_sets_aside_bad(spark, scratch):
     assert sorted(r.raw_line for r in result.rejected.collect()) == sorted(
         ["SO4,P-1,5,20200101", bad, bad])
     assert sorted(r.sls_ord_num for r in result.good.collect()) == ["SO1", "SO2"]
+    per_file = result.per_file.collect()
+    assert len(per_file) == 1 and (per_file[0].loaded, per_file[0].rejected) == (2, 3)
+    assert per_file[0].source_file.endswith("sales.csv")
 
 
 def test_refresh_twice_gives_same_tables_and_failure_keeps_published(spark, scratch):
