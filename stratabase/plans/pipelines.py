@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stratabase.plans import checks, gold, silver
 from stratabase.schemas import BRONZE_DDL, BRONZE_TABLES, GOLD_DDL, SILVER_DDL, bronze_schema
@@ -138,3 +139,25 @@ def run_log_entries(wh: Warehouse) -> DataFrame:
             "status", "error_message"]
     log = wh.run_log(wh.run_id)
     return log.where(log.layer.isin("bronze", "silver")).select(*cols)
+
+
+def run_log_history(wh: Warehouse, threshold: float = 0.1) -> DataFrame:
+    """Each successful table step next to the same step of the run before it.
+
+    One row per (layer, table_name, run) with the previous run's rows and
+    duration, the relative change in rows written, and ``flagged`` when that
+    change exceeds ``threshold`` either way. The run log holds one row per
+    step per run, so the window per (layer, table) stays small.
+    """
+    log = wh.run_log().where(F.col("status") == "ok")
+    w = Window.partitionBy("layer", "table_name").orderBy("started_at", "run_id")
+    prev_rows = F.lag("rows_written").over(w)
+    prev_secs = F.lag("duration_seconds").over(w)
+    out = log.select("layer", "table_name", "run_id", "started_at", "rows_written",
+                     prev_rows.alias("previous_rows_written"), "duration_seconds",
+                     prev_secs.alias("previous_duration_seconds"))
+    change = F.when(F.col("previous_rows_written") != 0,
+                    (F.col("rows_written") - F.col("previous_rows_written")).cast("double")
+                    / F.col("previous_rows_written").cast("double"))
+    return (out.withColumn("row_change", change)
+            .withColumn("flagged", F.coalesce(F.abs(F.col("row_change")) > threshold, F.lit(False))))

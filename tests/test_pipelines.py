@@ -118,3 +118,18 @@ def test_load_silver_counts_and_stamp(spark, scratch):
     assert [r[0] for r in stamps] == [LOADED_AT]
     log = pipelines.run_log_entries(wh).collect()
     assert len(log) == 6 and all(r.status == "ok" and r.ended_at >= r.started_at for r in log)
+
+
+def test_run_log_history_flags_large_changes(spark, scratch):
+    # Made-up step results for two runs of the same warehouse.
+    for rows in ((100, 50), (130, 52)):
+        wh = Warehouse(spark, scratch)
+        wh.step("bronze", "crm_sales_details", lambda n=rows[0]: (n, n))
+        wh.step("bronze", "crm_cust_info", lambda n=rows[1]: (n, n))
+        wh.flush_log()
+    got = {(r.table_name, r.previous_rows_written): (r.row_change, r.flagged)
+           for r in pipelines.run_log_history(wh).collect()}
+    assert got[("crm_sales_details", 100)][1] is True
+    assert abs(got[("crm_sales_details", 100)][0] - 0.3) < 1e-9
+    assert got[("crm_cust_info", 50)] == (pytest.approx(0.04), False)
+    assert got[("crm_sales_details", None)] == (None, False)
