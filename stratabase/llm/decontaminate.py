@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratabase.llm.tables import broadcast_if_small, table
+from stratabase.llm.tables import broadcast_if_small, stored, table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -26,7 +26,7 @@ def words_of(text: Column) -> Column:
     # For pure ASCII text lower() does the same and is much faster.
     folded = F.when(F.char_length(text) == F.octet_length(text), F.lower(text)).otherwise(
         F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(folded, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(folded, BETWEEN_WORDS), "")
 
 
 def item_windows(items: DataFrame, width: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -75,7 +75,8 @@ def contamination(documents: DataFrame, items: DataFrame, width: int = 10, id_co
     """
     docs = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                             words_of(F.col(text_col)).alias("words"))
-    prefixes = with_prefix(item_windows(items, width, item_id_col, item_text_col), documents, text_col)
+    windows = item_windows(items, width, item_id_col, item_text_col)
+    prefixes = stored(with_prefix(windows, documents, text_col), "item-windows")
     prefixes = broadcast_if_small(
         prefixes, F.octet_length(F.concat_ws(" ", "window")) + F.octet_length(F.concat_ws(" ", "items")) + 128)
     start, length = F.col("position") - F.col("offset"), F.size("window")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratabase.llm.tables import table, tokenizer_file
+from stratabase.llm.words import row_ranges
 from stratabase.session import scratch_path
 
 #: Stretches of text whose ids a Python worker remembers.
@@ -70,17 +71,6 @@ def encoder(path: str) -> BatchEncoder:
     return BatchEncoder(path)
 
 
-def _steps(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about STEP bytes."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        done = sizes[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(sizes, done + STEP, "right")))
-        yield at, end
-        at = end
-
-
 def tokenize(df: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """(id, tokens, n_tokens, part, part_start): the ids of each text with ``end_id`` after them.
@@ -93,7 +83,7 @@ def tokenize(df: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_id"
 
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at, end in _steps(batch.column(1)):
+            for at, end in row_ranges(batch.column(1), STEP):
                 offsets, ids = encoder(vocabulary).encode(batch.column(1)[at:end], end_id)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[at:end], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)),

@@ -117,3 +117,13 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
         total *= np.uint64(_BASE)
         total += words[k:k + n]
     return mix(total)
+
+
+def row_ranges(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes of text each, and one row at least."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + size, "right")))
+        yield at, end
+        at = end
