@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     hashes: then a constant share of them disappears in a round, whatever the
     shape of the graph.
     """
-    links = stored(links.select("a", "b").where("a != b"), "links")
+    links = links.toDF("a", "b").where("a != b")
     roots = links.select("a").union(links.select("b")).distinct().select(
         F.col("a").alias("node"), F.col("a").alias("root"))
     while not links.isEmpty():

@@ -15,9 +15,9 @@ entries that can reach the threshold are ever computed:
   their overlap is counted over all shared n-grams.
 
 Documents with equal n-gram sets are one row of the matrix. In a large group
-of near copies not every pair is needed to know that they belong together:
-rounds of comparisons against changing members merge most of the group first,
-and then every proposed pair that is still in two components is compared.
+of near copies not every pair is needed to know that they belong together: all
+are first compared with the one that shares most with the others, and then
+every proposed pair that is still in two components is compared.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratabase.llm.components import connected_components
@@ -173,48 +173,42 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
 
 def link_rows(rows: DataFrame, percent: int) -> DataFrame:
     """(node, root) of matrix rows: rows with one root are connected, a missing row is its own root."""
-    postings = stored(rows.select(F.explode("prefix").alias("column"), "row"), "postings")
-    labelled, links, turn, progress = postings.withColumn("root", F.col("row")), None, 0, True
-    roots = rows.select(F.col("row").alias("node"), F.col("row").alias("root"))
-    while True:
-        per_root = labelled.groupBy("column", "root").agg(F.count("*").alias("n"))
-        open_pairs, entries = per_root.groupBy("column").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same")).agg(
-            F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
-        if not open_pairs:
-            break
-        last = open_pairs <= 2 * entries or not progress
-        if last:  # compare every pair that is still apart
-            other = labelled.select("column", F.col("row").alias("b"), F.col("root").alias("b_root"))
-            pairs = labelled.withColumnRenamed("row", "a").join(other, "column").where("root < b_root")
-        else:  # one changing member of each column's rows against the others
-            member = labelled.groupBy("column").agg(F.min_by(
-                F.struct("row", "root"), F.xxhash64("row", "column", F.lit(turn))).alias("m"))
-            pairs = labelled.withColumnRenamed("row", "a").join(member, "column").where("root != m.root").select(
-                "a", F.col("m.row").alias("b"))
-        new = stored(_linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                             rows, percent), "links")
-        progress = not new.isEmpty()
-        links = new if links is None else links.union(new)
-        if progress:
-            roots = connected_components(links)
-        if last:
-            break
-        turn += 1
-        if progress:
-            labelled = postings.join(roots, F.col("row") == F.col("node"), "left").select(
-                "column", "row", F.coalesce("root", "row").alias("root"))
-    return roots
+    # ``reach`` counts the shared columns from this one on: what two rows can have in
+    # common if this is the first column where they meet.
+    shared = F.size("columns")
+    postings = stored(rows.select("row", "size", (shared / F.col("size")).alias("quality"), shared.alias("shared"),
+                                  F.posexplode("prefix").alias("rank", "column"))
+                      .select("column", "row", "size", "quality", (F.col("shared") - F.col("rank")).alias("reach")), "postings")
+    centre = postings.groupBy("column").agg(F.max_by(
+        F.struct("row", "size", "reach"), F.struct("quality", "row")).alias("b"))
+    around = postings.join(centre, "column").where(F.col("row") != F.col("b.row")).where(
+        _possible(F.col("size"), F.col("reach"), F.col("b.size"), F.col("b.reach"), percent))
+    roots = connected_components(_linked(around.select("row", F.col("b.row").alias("other")), rows, percent))
+
+    labelled = postings.join(roots, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row"))
+    main = labelled.groupBy("column").agg(F.max_by("root", F.struct("quality", "row")).alias("main"))
+    others = labelled.select("column", *[F.col(c).alias(f"b_{c}") for c in ("row", "root", "size", "reach")])
+    apart = (labelled.join(main, "column").where("root != main").join(others, "column").where("root != b_root")
+             .where(_possible(F.col("size"), F.col("reach"), F.col("b_size"), F.col("b_reach"), percent)))
+    links = _linked(apart.select("row", F.col("b_row").alias("other")), rows, percent)
+    if links.isEmpty():
+        return roots
+    return connected_components(links.union(roots.select("node", "root")))
+
+
+def _possible(size: Column, reach: Column, other_size: Column, other_reach: Column, percent: int) -> Column:
+    """Whether the columns still ahead of two rows suffice for the overlap that their sizes ask for."""
+    return F.least(reach, other_reach) * (100 + percent) >= (size + other_size) * percent
 
 
 def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose overlap reaches the threshold."""
+    """Of the pairs (row, other), the different ones (a, b) whose overlap reaches the threshold."""
+    pairs = pairs.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
     a = rows.select(F.col("row").alias("a"), F.col("size").alias("a_size"), F.col("columns").alias("a_columns"))
     b = rows.select(F.col("row").alias("b"), F.col("size").alias("b_size"), F.col("columns").alias("b_columns"))
-    sizes = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
     overlap = F.size(F.array_intersect("a_columns", "b_columns"))
-    return (pairs.join(a, "a").join(b, "b").where(sizes)
-            .where(overlap * 100 >= (F.col("a_size") + F.col("b_size") - overlap) * percent).select("a", "b"))
+    return stored(pairs.join(a, "a").join(b, "b").where(
+        overlap * 100 >= (F.col("a_size") + F.col("b_size") - overlap) * percent).select("a", "b"), "linked-rows")
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
