@@ -38,7 +38,9 @@ BLOCK, STEP = 32 << 20, 16 << 20
 
 _PACKED = ("block int, ids array<long>, id_rows array<long>, id_sizes array<int>, "
            "rows array<long>, sizes array<int>, counts array<int>, columns array<long>")
-_ENTRIES = "id long, row long, size int, columns array<long>, spread array<int>"
+_ENTRIES = ("id long, row long, size int, block int, rows array<long>, sizes array<int>, counts array<int>, "
+            "columns array<long>, spread array<int>")
+_ROWS = "row long, size int, columns array<long>, prefix array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,16 +99,24 @@ def _lists(parts: list, name: str) -> pa.ListArray:
                                     pa.concat_arrays(values) if values else pa.array([], kind))
 
 
-def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of whole column blocks, the entries of columns with several rows, and the documents listed there."""
+def _entries(n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch of _ENTRIES with nulls in the columns not given."""
+    lists = {"rows": pa.int64(), "sizes": pa.int32(), "counts": pa.int32(), "columns": pa.int64(), "spread": pa.int32()}
+    kinds = {"id": pa.int64(), "row": pa.int64(), "size": pa.int32(), "block": pa.int32(),
+             **{name: pa.list_(kind) for name, kind in lists.items()}}
+    return pa.RecordBatch.from_pydict({name: columns.get(name, pa.nulls(n, kind)) for name, kind in kinds.items()})
+
+
+def _shared_columns(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Of whole column blocks, the entries of columns with several rows, and the documents listed there.
+
+    The entries leave as parts of row blocks.
+    """
     parts = []
     for batch in batches:
         ids = batch.column(1).flatten()
         if len(ids):
-            none = pa.nulls(len(ids), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [ids, batch.column(2).flatten(), batch.column(3).flatten(), none, none.cast(pa.list_(pa.int32()))],
-                ["id", "row", "size", "columns", "spread"])
+            yield _entries(len(ids), id=ids, row=batch.column(2).flatten(), size=batch.column(3).flatten())
         parts.append([np.asarray(batch.column(i).flatten()) for i in (4, 5, 6, 7)])
     if not parts:
         return
@@ -124,22 +134,47 @@ def _shared_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     spread[order] = np.repeat(lengths, lengths)
     several = spread > 1
     columns, owner, spread = columns[several], owner[several], spread[several]
+    block = known.view(np.uint64)[owner] % np.uint64(blocks)
+    order = np.argsort(block, kind="stable")
+    block, columns, owner, spread = block[order], columns[order], owner[order], spread[order]
     starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    for at in range(0, len(starts), 20_000):
-        own = np.append(starts, len(owner))[at:at + 20_001]
-        cut, inside = pa.array(own - own[0], pa.int32()), slice(own[0], own[-1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(own) - 1, pa.int64()), pa.array(known[owner[own[:-1]]]), pa.array(sizes[first][owner[own[:-1]]]),
-             pa.ListArray.from_arrays(cut, pa.array(columns[inside])), pa.ListArray.from_arrays(cut, pa.array(spread[inside]))],
-            ["id", "row", "size", "columns", "spread"])
-
-
-def incidence(documents: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
-    """Stored entries of the matrix: documents (id, row, size), and rows with their shared columns."""
+    counts = np.diff(np.append(starts, len(owner))).astype(np.int32)
+    heads, edges = (np.searchsorted(b, np.arange(blocks + 1).astype(np.uint64)) for b in (block[starts], block))
+    for b in np.flatnonzero(np.diff(heads)):
+        mine, inside = slice(heads[b], heads[b + 1]), slice(edges[b], edges[b + 1])
+        of = owner[starts[mine]]
+        yield _entries(1, block=pa.array([b], pa.int32()), **{name: _lists([value], name) for name, value in (
+            ("rows", known[of]), ("sizes", sizes[first][of]), ("counts", counts[mine]), ("columns", columns[inside]),
+            ("spread", spread[inside]))})
+
+
+def _candidate_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whole rows that share enough columns for a partner, the rarest first, and the prefix they must meet in."""
+    parts = [[np.asarray(batch.column(i).flatten()) for i in range(1, 6)] for batch in batches]
+    if not parts:
+        return
+    rows, sizes, counts, columns, spread = map(np.concatenate, zip(*parts, strict=True))
+    known, first, number = np.unique(rows, return_index=True, return_inverse=True)
+    shared = np.bincount(number, counts, len(known)).astype(np.int64)
+    needed = -(-sizes[first].astype(np.int64) * percent // 100)
+    enough = np.repeat((shared >= needed)[number], counts)
+    owner, columns, spread = np.repeat(number, counts)[enough], columns[enough], spread[enough]
+    columns = columns[np.lexsort((columns, spread, owner))]
+    bounds = np.concatenate([[0], np.cumsum(shared[shared >= needed])])
+    for k, i in enumerate(np.flatnonzero(shared >= needed)):
+        mine = columns[bounds[k]:bounds[k + 1]]
+        yield pa.RecordBatch.from_pydict({
+            "row": pa.array(known[i:i + 1]), "size": pa.array(sizes[first[i]:first[i] + 1]),
+            "columns": _lists([mine], "columns"), "prefix": _lists([mine[:shared[i] - needed[i] + 1]], "columns")})
+
+
+def incidence(documents: DataFrame, width: int, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Stored entries of the matrix, documents (id, row, size) and parts of row blocks, and the number of blocks."""
     total = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = int(total // BLOCK) + 1
     packed = documents.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(_pack(width, blocks), _PACKED)
-    return stored(packed.repartitionById(blocks, "block").mapInArrow(_shared_columns, _ENTRIES), "incidence")
+    return stored(packed.repartitionById(blocks, "block").mapInArrow(
+        lambda batches: _shared_columns(batches, blocks), _ENTRIES), "incidence"), blocks
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -153,16 +188,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, id_
     that repeat an id are each returned; a null id is never the smallest if
     there is another.
     """
-    entries = incidence(documents, width, id_col, text_col)
-    bound = F.ceil(F.col("size") * percent / 100).cast("int")  # shared n-grams that a partner needs
-    order = F.array_sort(F.arrays_zip(F.flatten(F.collect_list("spread")).alias("spread"),
-                                      F.flatten(F.collect_list("columns")).alias("column")))
-    rows = (entries.where("columns IS NOT NULL").groupBy("row", "size").agg(order.alias("shared"))
-            .where(F.size("shared") >= bound)
-            .select("row", "size", F.col("shared.column").alias("columns"),
-                    F.slice(F.col("shared.column"), F.lit(1), F.size("shared") - bound + 1).alias("prefix")))
+    entries, blocks = incidence(documents, width, id_col, text_col)
+    rows = (entries.where("rows IS NOT NULL").select("block", "rows", "sizes", "counts", "columns", "spread")
+            .repartitionById(blocks, "block").mapInArrow(lambda batches: _candidate_rows(batches, percent), _ROWS))
     roots = link_rows(stored(rows, "matrix-rows"), percent)
-    found = (entries.where("columns IS NULL").select("id", "row", "size")
+    found = (entries.where("rows IS NULL").select("id", "row", "size")
              .join(roots, F.col("row") == F.col("node"), "left")
              .select("id", "size", F.coalesce("root", "row").alias("root")))
     smallest = found.where("size > 0").groupBy("root").agg(F.min("id").alias("smallest"))

@@ -12,6 +12,7 @@ cache keeps the frequent ones.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +31,7 @@ from stratabase.session import scratch_path
 #: Stretches of text whose ids a Python worker remembers.
 CACHED = 300_000
 #: Bytes of text encoded at a time.
-STEP = 4 << 20
+STEP = 2 << 20
 
 
 class BatchEncoder:
@@ -39,30 +40,49 @@ class BatchEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def look_up(self, stretches: list[str]) -> list[np.ndarray]:
+    def look_up(self, stretches: list[str]) -> list[bytes]:
+        """Packed ids of each stretch; the library sees every new word once, whatever its case and end.
+
+        Only for ASCII is the order of lower-casing and composing characters of no matter, and
+        a full stop or comma after a letter is always a token of its own.
+        """
         if len(self.known) > CACHED:
             self.known.clear()
-        new = [s for s in stretches if s not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((s, np.array(e.ids, np.int32)) for s, e in zip(new, found, strict=True))
-        return [self.known[s] for s in stretches]
+        known, new, parts = self.known, {}, []
+        for s in stretches:
+            if s not in known:
+                word, end = (s.lower(), "") if s.isascii() else (s, "")
+                if word is not s and word[-1:] in (",", ".") and word[-2:-1].isalpha():
+                    word, end = word[:-1], word[-1]
+                parts.append((s, word, end))
+                for w in (word, end):
+                    if w not in known:
+                        new[w] = None
+        words = list(new)
+        for at in range(0, len(words), 5000):
+            for word, found in zip(words[at:at + 5000], self.tokenizer.encode_batch_fast(
+                    words[at:at + 5000], add_special_tokens=False), strict=True):
+                known[word] = struct.pack(f"<{len(found)}I", *found.ids)
+        for s, word, end in parts:
+            known[s] = known[word] + known[end]
+        return [known[s] for s in stretches]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of all texts, each followed by ``end_id``; a null text has only that."""
         stretches = pc.split_pattern_regex(pc.fill_null(texts, "").cast(pa.large_string()), "[ \n]+")
         distinct = pc.dictionary_encode(stretches.flatten())
         ids_of = self.look_up(distinct.dictionary.to_pylist())
-        ids_of.append(np.array([end_id], np.int32))
+        ids_of.append(struct.pack("<I", end_id))
         # Every text's stretches, then one more entry for its end.
         bounds = np.asarray(stretches.offsets) - stretches.offsets[0].as_py()
         codes = np.insert(np.asarray(distinct.indices), bounds[1:], len(ids_of) - 1)
-        lengths = np.fromiter(map(len, ids_of), np.int64, len(ids_of))
+        lengths = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
         first = np.concatenate([[0], np.cumsum(lengths)])
         n = lengths[codes]
         ends = np.cumsum(n)
-        ids = np.concatenate(ids_of)[np.repeat(first[codes] - (ends - n), n) + np.arange(n.sum())]
+        ids = np.frombuffer(b"".join(ids_of), "<i4")[np.repeat(first[codes] - (ends - n), n) + np.arange(n.sum())]
         return np.concatenate([[0], ends])[np.concatenate([[0], bounds[1:] + np.arange(1, len(texts) + 1)])], ids
 
 
