@@ -109,13 +109,13 @@ def _int_div(num: Column, den: Column) -> Column:
 def repaired_sales(s: ColumnLike, q: ColumnLike, p: ColumnLike) -> Column:
     """``q * |p|`` when sales is NULL, <= 0 or differs from that product; else sales.
 
-    Reads the original three values. An overflowing product gives NULL rather
-    than aborting the load.
+    Reads the original three values. The product is taken with 64 bits; one
+    that the amount column can't hold aborts the load.
     """
     s, q, p = col(s), col(q), col(p)
-    expected = F.try_multiply(q, F.abs(p))
+    expected = q.cast("long") * F.abs(p.cast("long"))
     bad = s.isNull() | (s <= 0) | (s != expected)
-    return F.when(bad, expected).otherwise(s)
+    return F.when(bad, expected).otherwise(s).cast("int")
 
 
 def repaired_quantity(s: ColumnLike, q: ColumnLike, p: ColumnLike) -> Column:

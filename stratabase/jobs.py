@@ -2,8 +2,8 @@
 
 ``source_dir`` holds the six extracts as ``<table>.parquet``. Reports over the
 gold star share one refresh per session: silver and gold are built once,
-their keys fixed by checkpoints in the shared folder, and every report reads
-that same star, as reports read a published warehouse. Set
+and stored as Parquet in the shared folder, and every report reads that same
+star until a source table changes. Set
 ``stratabase.asOf`` (``yyyy-MM-dd``) to change the as-of date; it defaults to
 the extracts' own as-of date.
 """
@@ -11,13 +11,14 @@ the extracts' own as-of date.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratabase.operators.rows import preview_repair
 from stratabase.plans import checks, pipelines, reports, silver
 from stratabase.plans.gold import Star, build_star
+from stratabase.schemas import BRONZE_TABLES
 from stratabase.session import scratch_path, spread
 from stratabase.sources.catalog import Warehouse, now
 from stratabase.sources.tables import read_sources
@@ -26,7 +27,7 @@ from stratabase.sources.tables import read_sources
 EXTRACT_AS_OF = dt.date(2026, 1, 1)
 AS_OF_CONF = "stratabase.asOf"
 
-_STARS: dict[tuple[str, str, dt.date], Star] = {}
+_STARS: dict[tuple, Star] = {}
 
 
 def as_of(spark: SparkSession) -> dt.date:
@@ -43,22 +44,30 @@ def silver_tables(spark: SparkSession, source_dir: str,
     return silver.build_silver(sources(spark, source_dir), as_of(spark), loaded_at)
 
 
-def star(spark: SparkSession, source_dir: str) -> Star:
-    """The silver tables and gold star of ``source_dir``, built once per session.
+def _version(raw: dict[str, DataFrame]) -> tuple:
+    """Number of rows and time of the last change of every source table, read from file metadata."""
+    return tuple(tuple(df.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()) for df in raw.values())
+
+
+def _stored(df: DataFrame, name: str, like: DataFrame | None = None) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, which reports can scan by column."""
+    path = scratch_path(df.sparkSession, name)
+    (df if like is None else spread(df, like=like)).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Silver customers, products and sales and the fact are checkpointed, as a
-    refresh stores them; the dimensions are fixed by their own key numbering.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of(spark))
+
+def star(spark: SparkSession, source_dir: str) -> Star:
+    """The silver tables and gold star of ``source_dir``, stored once and built anew when a source changes."""
+    raw = {t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in BRONZE_TABLES}
+    key = (spark.sparkContext.applicationId, source_dir, as_of(spark), _version(raw))
     if key not in _STARS:
         raw = sources(spark, source_dir)
         tables = silver.build_silver(raw, as_of(spark))
         for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
-            tables[name] = spread(tables[name], like=raw[name]).checkpoint(eager=True)
+            tables[name] = _stored(tables[name], name, like=raw[name])
         built = build_star(tables)
-        fact = spread(built.fact_sales, like=raw["crm_sales_details"])
-        _STARS[key] = Star(tables, built.dim_customers, built.dim_products,
-                           fact.checkpoint(eager=True))
+        _STARS[key] = Star(tables, _stored(built.dim_customers, "dim-customers"), _stored(built.dim_products, "dim-products"),
+                           _stored(built.fact_sales, "fact-sales", like=raw["crm_sales_details"]))
     return _STARS[key]
 
 

@@ -54,7 +54,7 @@ def is_inconsistent_measure(s: Column | str, q: Column | str, p: Column | str) -
     """Any of the three NULL or <= 0, or sales different from quantity * price (signed)."""
     s, q, p = col(s), col(q), col(p)
     missing = s.isNull() | q.isNull() | p.isNull()
-    return missing | (s <= 0) | (q <= 0) | (p <= 0) | (s != F.try_multiply(q, p))
+    return missing | (s <= 0) | (q <= 0) | (p <= 0) | (s != q.cast("long") * p)
 
 
 def is_future(c: Column | str, as_of: dt.date) -> Column:

@@ -37,8 +37,8 @@ from stratabase.operators.quality import (
     union_all,
     value_counts,
 )
-from stratabase.plans.gold import GOLD_CTES, current_products, enriched_customers
-from stratabase.plans.silver import CUSTOMER_TIEBREAK, SILVER_CTES, with_ctes
+from stratabase.plans.gold import current_products, enriched_customers
+from stratabase.plans.silver import CUSTOMER_TIEBREAK
 from stratabase.schemas import BRONZE_DDL
 
 SALES_DATES = ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]
@@ -285,11 +285,8 @@ def check_gold(silver: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------- reference SQL (DuckDB)
-# Each statement reads the bronze tables registered under their source names;
-# silver and gold tables come from the CTEs of the silver and gold modules.
-
-def _star_sql(body: str) -> str:
-    return with_ctes({**SILVER_CTES, **GOLD_CTES}, body)
+# Each statement reads tables registered under their names: the bronze extracts, the
+# cleaned tables as silver_*, and the star.
 
 
 _SALES_COLS_SQL = ", ".join(SALES_COLUMNS)
@@ -359,13 +356,13 @@ ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
 
 FUTURE_BIRTHDATES_SQL = "SELECT * FROM erp_cust_az12 WHERE bdate > DATE '2026-01-01'"
 
-ORPHAN_SALES_PRODUCTS_SQL = _star_sql(
+ORPHAN_SALES_PRODUCTS_SQL = (
     "SELECT * FROM crm_sales_details WHERE sls_prd_key NOT IN (SELECT prd_key FROM silver_products)")
 
-ORPHAN_SALES_CUSTOMERS_SQL = _star_sql(
+ORPHAN_SALES_CUSTOMERS_SQL = (
     "SELECT * FROM crm_sales_details WHERE sls_cust_id NOT IN (SELECT cst_id FROM silver_customers)")
 
-ORPHAN_LOCATIONS_SQL = _star_sql(
+ORPHAN_LOCATIONS_SQL = (
     "SELECT replace(cid, '-', '') AS cid FROM erp_loc_a101 "
     "WHERE replace(cid, '-', '') NOT IN (SELECT cst_key FROM silver_customers)")
 
@@ -379,7 +376,7 @@ silver_customers c LEFT JOIN silver_demographics d ON c.cst_key = d.cid
 LEFT JOIN silver_locations l ON c.cst_key = l.cid
 """
 
-CUSTOMER_JOIN_FANOUT_SQL = _star_sql(
+CUSTOMER_JOIN_FANOUT_SQL = (
     f"SELECT c.cst_id, count(*) AS row_count FROM {_ENRICHED_SQL} "
     "GROUP BY c.cst_id HAVING count(*) > 1")
 
@@ -387,29 +384,29 @@ _CURRENT_PRODUCTS_SQL = """
 silver_products p LEFT JOIN silver_categories k ON p.cat_id = k.id WHERE p.prd_end_dt IS NULL
 """
 
-PRODUCT_JOIN_FANOUT_SQL = _star_sql(
+PRODUCT_JOIN_FANOUT_SQL = (
     f"SELECT p.prd_key, count(*) AS row_count FROM {_CURRENT_PRODUCTS_SQL} "
     "GROUP BY p.prd_key HAVING count(*) > 1")
 
-UNRESOLVED_FACT_KEYS_SQL = _star_sql("""
+UNRESOLVED_FACT_KEYS_SQL = ("""
 SELECT *, CASE WHEN product_key IS NULL AND customer_key IS NULL THEN 'both'
                WHEN product_key IS NULL THEN 'product' ELSE 'customer' END AS missing
 FROM fact_sales WHERE product_key IS NULL OR customer_key IS NULL
 """)
 
-GENDER_SOURCE_CONFLICTS_SQL = _star_sql(f"""
+GENDER_SOURCE_CONFLICTS_SQL = (f"""
 SELECT DISTINCT c.cst_gndr AS crm_gender, d.gen AS erp_gender,
        CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender
 FROM {_ENRICHED_SQL}
 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """)
 
-SILVER_MEASURE_VIOLATIONS_SQL = _star_sql(f"""
+SILVER_MEASURE_VIOLATIONS_SQL = (f"""
 SELECT sls_sales, sls_quantity, sls_price FROM silver_sales WHERE {_INCONSISTENT_SQL}
 ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
 """)
 
-SILVER_DATE_ORDER_VIOLATIONS_SQL = _star_sql(f"""
+SILVER_DATE_ORDER_VIOLATIONS_SQL = (f"""
 SELECT {_SALES_COLS_SQL} FROM silver_sales
 WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
 """)
@@ -422,7 +419,7 @@ def _report_sql(layer: str, table: str, check: str, count_sql: str) -> str:
 
 def _suite_sql(rows: list[str]) -> str:
     body = "\nUNION ALL\n".join(rows)
-    return _star_sql(f"SELECT *, violations = 0 AS passed FROM ({body}) r")
+    return (f"SELECT *, violations = 0 AS passed FROM ({body}) r")
 
 
 def _untrimmed_rows(layer: str, table: str, source: str, cols: list[str]) -> list[str]:

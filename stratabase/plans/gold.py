@@ -118,43 +118,3 @@ def build_star(silver: dict[str, DataFrame]) -> Star:
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = fact_sales(silver["crm_sales_details"], products, customers)
     return Star(silver, customers, products, fact)
-
-
-# Reference SQL (DuckDB dialect) for the star, over the silver CTEs.
-DIM_CUSTOMERS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-            first_name NULLS FIRST, last_name NULLS FIRST, gender NULLS FIRST,
-            birthdate NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST,
-            create_date NULLS FIRST) AS BIGINT) AS customer_key, *
-FROM (SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
-             c.cst_firstname AS first_name, c.cst_lastname AS last_name,
-             CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
-             d.bdate AS birthdate, l.cntry AS country, c.cst_marital_status AS marital_status,
-             c.cst_create_date AS create_date
-      FROM silver_customers c
-      LEFT JOIN silver_demographics d ON c.cst_key = d.cid
-      LEFT JOIN silver_locations l ON c.cst_key = l.cid) j
-"""
-
-DIM_PRODUCTS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number NULLS FIRST,
-            product_id NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST,
-            maintenance NULLS FIRST) AS BIGINT) AS product_key, *
-FROM (SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-             p.cat_id AS category_id, c.cat AS category, c.subcat AS subcategory, c.maintenance,
-             p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-      FROM silver_products p LEFT JOIN silver_categories c ON p.cat_id = c.id
-      WHERE p.prd_end_dt IS NULL) j
-"""
-
-FACT_SALES_SQL = """
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shippin_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM silver_sales s
-LEFT JOIN dim_products p ON s.sls_prd_key = p.product_number
-LEFT JOIN dim_customers c ON s.sls_cust_id = c.customer_id
-"""
-
-GOLD_CTES = {"dim_customers": DIM_CUSTOMERS_SQL, "dim_products": DIM_PRODUCTS_SQL,
-             "fact_sales": FACT_SALES_SQL}

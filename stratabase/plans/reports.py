@@ -21,8 +21,7 @@ from stratabase.functions.cleanse import key_tail, month_start
 from stratabase.operators.history import next_in_order
 from stratabase.operators.joins import keyed_join
 from stratabase.operators.sequence import dense_sequence
-from stratabase.plans.gold import GOLD_CTES, Star
-from stratabase.plans.silver import SILVER_CTES, with_ctes
+from stratabase.plans.gold import Star
 
 
 def _sum0(c: str) -> Column:
@@ -465,18 +464,15 @@ def source_coverage(silver: dict[str, DataFrame]) -> DataFrame:
 # Over the bronze tables registered under their source names, with silver and
 # gold built by the CTEs of the silver and gold modules; as-of date 2026-01-01.
 
-def _star_sql(body: str) -> str:
-    return with_ctes({**SILVER_CTES, **GOLD_CTES}, body)
 
-
-MONTHLY_SALES_SQL = _star_sql("""
+MONTHLY_SALES_SQL = ("""
 SELECT date_trunc('month', order_date)::DATE AS month, count(DISTINCT order_number) AS order_count,
        count(*) AS line_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
        CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
 FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
 """)
 
-SALES_BY_CATEGORY_SQL = _star_sql("""
+SALES_BY_CATEGORY_SQL = ("""
 SELECT category, subcategory, count(*) AS line_count,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
        CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue,
@@ -486,7 +482,7 @@ FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY category, subcategory
 """)
 
-SALES_BY_COUNTRY_SQL = _star_sql("""
+SALES_BY_COUNTRY_SQL = ("""
 SELECT country, count(DISTINCT order_number) AS order_count,
        count(DISTINCT f.customer_key) AS customer_count,
        CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
@@ -494,7 +490,7 @@ FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY country
 """)
 
-TOP_PRODUCTS_BY_CATEGORY_SQL = _star_sql("""
+TOP_PRODUCTS_BY_CATEGORY_SQL = ("""
 SELECT category, CAST(rank AS INTEGER) AS rank, product_key, product_number, product_name, revenue
 FROM (SELECT p.category, r.product_key, p.product_number, p.product_name, r.revenue,
              row_number() OVER (PARTITION BY p.category ORDER BY r.revenue DESC, r.product_key) AS rank
@@ -504,7 +500,7 @@ FROM (SELECT p.category, r.product_key, p.product_number, p.product_name, r.reve
 WHERE rank <= 5
 """)
 
-CUSTOMER_SALES_SUMMARY_SQL = _star_sql("""
+CUSTOMER_SALES_SUMMARY_SQL = ("""
 SELECT f.customer_key, c.customer_id, min(order_date) AS first_order_date,
        max(order_date) AS last_order_date, count(DISTINCT order_number) AS order_count,
        CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
@@ -513,8 +509,8 @@ FROM fact_sales f JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY f.customer_key, c.customer_id
 """)
 
-RFM_SEGMENTS_SQL = _star_sql("""
-, per AS (
+RFM_SEGMENTS_SQL = ("""
+WITH per AS (
   SELECT customer_key, CAST(DATE '2026-01-01' - max(order_date) AS INTEGER) AS recency_days,
          count(DISTINCT order_number) AS frequency,
          CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS monetary
@@ -532,8 +528,8 @@ FROM per
 
 _COUNTED = "fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL"
 
-COHORT_RETENTION_SQL = _star_sql(f"""
-, firsts AS (SELECT customer_key, date_trunc('month', min(order_date))::DATE AS cohort_month
+COHORT_RETENTION_SQL = (f"""
+WITH firsts AS (SELECT customer_key, date_trunc('month', min(order_date))::DATE AS cohort_month
              FROM {_COUNTED} GROUP BY customer_key),
 active AS (SELECT DISTINCT customer_key, date_trunc('month', order_date)::DATE AS month
            FROM {_COUNTED}),
@@ -547,14 +543,14 @@ FROM active a JOIN firsts f USING (customer_key) JOIN sizes s USING (cohort_mont
 GROUP BY 1, 2, 3
 """)
 
-ORDER_TOTALS_SQL = _star_sql("""
+ORDER_TOTALS_SQL = ("""
 SELECT order_number, count(*) AS line_count, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
        CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS total_sales, min(order_date) AS order_date
 FROM fact_sales GROUP BY order_number
 """)
 
-PRODUCT_PAIRS_SQL = _star_sql("""
-, baskets AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM silver_sales
+PRODUCT_PAIRS_SQL = ("""
+WITH baskets AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM silver_sales
               WHERE sls_prd_key IS NOT NULL)
 SELECT a.p AS product_a, b.p AS product_b, count(*) AS order_count,
        count(*) / CAST((SELECT count(DISTINCT sls_ord_num) FROM silver_sales) AS DOUBLE) AS support
@@ -562,7 +558,7 @@ FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p
 GROUP BY 1, 2 HAVING count(*) >= 10
 """)
 
-SHIPPING_PERFORMANCE_SQL = _star_sql("""
+SHIPPING_PERFORMANCE_SQL = ("""
 SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS shipped_lines,
        avg(shippin_date - order_date) AS avg_ship_days,
        CAST(max(shippin_date - order_date) AS INTEGER) AS max_ship_days,
@@ -572,8 +568,8 @@ SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS shipped_lines
 FROM fact_sales WHERE order_date IS NOT NULL AND shippin_date IS NOT NULL GROUP BY 1
 """)
 
-REVENUE_BY_AGE_BAND_SQL = _star_sql("""
-, aged AS (
+REVENUE_BY_AGE_BAND_SQL = ("""
+WITH aged AS (
   SELECT f.*, c.birthdate,
          2026 - year(c.birthdate)
            - CASE WHEN month(c.birthdate) < 1 OR (month(c.birthdate) = 1 AND day(c.birthdate) <= 1)
@@ -587,15 +583,15 @@ SELECT CASE WHEN customer_key IS NULL OR birthdate IS NULL THEN 'unknown'
 FROM aged GROUP BY 1
 """)
 
-SALES_BY_GENDER_MARITAL_SQL = _star_sql("""
+SALES_BY_GENDER_MARITAL_SQL = ("""
 SELECT c.gender, c.marital_status, count(DISTINCT f.customer_key) AS customer_count,
        count(*) AS line_count, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
 FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 GROUP BY 1, 2
 """)
 
-CUMULATIVE_REVENUE_BY_YEAR_SQL = _star_sql("""
-, m AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+CUMULATIVE_REVENUE_BY_YEAR_SQL = ("""
+WITH m AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
                CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
         FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2)
 SELECT m.year, m.month, m.revenue,
@@ -605,8 +601,8 @@ SELECT m.year, m.month, m.revenue,
 FROM m LEFT JOIN m p ON p.year = m.year - 1 AND p.month = m.month
 """)
 
-PRODUCT_LINE_MIX_SQL = _star_sql("""
-, y AS (SELECT CAST(year(order_date) AS INTEGER) AS year, p.product_line,
+PRODUCT_LINE_MIX_SQL = ("""
+WITH y AS (SELECT CAST(year(order_date) AS INTEGER) AS year, p.product_line,
                CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
         FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
         WHERE order_date IS NOT NULL GROUP BY 1, 2)
@@ -627,26 +623,26 @@ FROM crm_prd_info
 WINDOW w AS (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id)
 """
 
-NEW_CUSTOMERS_BY_MONTH_SQL = _star_sql(f"""
-, firsts AS (SELECT customer_key, date_trunc('month', min(order_date))::DATE AS month
+NEW_CUSTOMERS_BY_MONTH_SQL = (f"""
+WITH firsts AS (SELECT customer_key, date_trunc('month', min(order_date))::DATE AS month
              FROM {_COUNTED} GROUP BY customer_key)
 SELECT month, count(*) AS new_customers,
        CAST(sum(count(*)) OVER (ORDER BY month) AS BIGINT) AS cumulative_customers
 FROM firsts GROUP BY month
 """)
 
-INACTIVE_CUSTOMERS_SQL = _star_sql("""
+INACTIVE_CUSTOMERS_SQL = ("""
 SELECT customer_key, customer_id, customer_number, create_date FROM dim_customers c
 WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.customer_key = c.customer_key)
 """)
 
-UNSOLD_PRODUCTS_SQL = _star_sql("""
+UNSOLD_PRODUCTS_SQL = ("""
 SELECT product_key, product_number, product_name, category, start_date FROM dim_products p
 WHERE NOT EXISTS (SELECT 1 FROM fact_sales f WHERE f.product_key = p.product_key)
 """)
 
-SALES_AT_VERSION_COST_SQL = _star_sql("""
-, matched AS (
+SALES_AT_VERSION_COST_SQL = ("""
+WITH matched AS (
   SELECT s.*, p.prd_id, p.prd_cost AS unit_cost,
          row_number() OVER (PARTITION BY s.rid ORDER BY p.prd_start_dt DESC, p.prd_id DESC) AS rn
   FROM (SELECT *, row_number() OVER () AS rid FROM silver_sales) s
@@ -657,8 +653,8 @@ SELECT sls_ord_num, sls_prd_key, sls_order_dt, prd_id, sls_quantity, sls_sales,
 FROM matched WHERE rn = 1
 """)
 
-ROLLING_DAILY_REVENUE_SQL = _star_sql("""
-, d AS (SELECT order_date, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+ROLLING_DAILY_REVENUE_SQL = ("""
+WITH d AS (SELECT order_date, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
         FROM fact_sales WHERE order_date IS NOT NULL GROUP BY order_date)
 SELECT order_date, revenue,
        CAST(sum(revenue) OVER (ORDER BY order_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING
@@ -668,8 +664,8 @@ SELECT order_date, revenue,
 FROM d
 """)
 
-REPEAT_PURCHASE_RATE_SQL = _star_sql(f"""
-, firsts AS (SELECT customer_key, CAST(year(min(order_date)) AS INTEGER) AS first_order_year,
+REPEAT_PURCHASE_RATE_SQL = (f"""
+WITH firsts AS (SELECT customer_key, CAST(year(min(order_date)) AS INTEGER) AS first_order_year,
                     count(DISTINCT order_number) AS orders
              FROM {_COUNTED} GROUP BY customer_key)
 SELECT first_order_year, count(*) AS customers,
@@ -678,8 +674,8 @@ SELECT first_order_year, count(*) AS customers,
 FROM firsts GROUP BY first_order_year
 """)
 
-CUSTOMER_PARETO_SQL = _star_sql("""
-, per AS (SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
+CUSTOMER_PARETO_SQL = ("""
+WITH per AS (SELECT customer_key, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS revenue
           FROM fact_sales WHERE customer_key IS NOT NULL GROUP BY customer_key),
 ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_key) AS pos,
                   count(*) OVER () AS n FROM per)
@@ -691,15 +687,15 @@ SELECT count(*) AS customers, CAST(coalesce(max(ceil(0.2 * n)), 0) AS BIGINT) AS
 FROM ranked
 """)
 
-SOURCE_COVERAGE_SQL = _star_sql("""
+SOURCE_COVERAGE_SQL = ("""
 SELECT c.cst_key IN (SELECT cid FROM silver_demographics WHERE cid IS NOT NULL) AS in_demographics,
        c.cst_key IN (SELECT cid FROM silver_locations WHERE cid IS NOT NULL) AS in_locations,
        count(*) AS customers
 FROM silver_customers c GROUP BY 1, 2
 """)
 
-TOP_SELLING_PRODUCTS_SQL = _star_sql("""
-, per AS (SELECT sls_prd_key, count(*) AS line_count,
+TOP_SELLING_PRODUCTS_SQL = ("""
+WITH per AS (SELECT sls_prd_key, count(*) AS line_count,
                  CAST(coalesce(sum(sls_quantity), 0) AS BIGINT) AS units
           FROM silver_sales WHERE sls_prd_key IS NOT NULL GROUP BY sls_prd_key)
 SELECT CAST(row_number() OVER (ORDER BY line_count DESC, sls_prd_key) AS INTEGER) AS rank,

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def publish_view(spark: SparkSession, name: str, source: str | DataFrame) -> Non
 
 def audit_column(df: DataFrame, loaded_at: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
     """Stamp every row with the run's single load timestamp."""
-    return df.withColumn(name, F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn(name, F.lit(loaded_at.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz"))
 
 
 def write_counted(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> int:
@@ -114,7 +115,7 @@ class Warehouse:
         try:
             rows_read, rows_written = work()
         except Exception as exc:
-            self._log(layer, table, None, None, started, t0, "failed", str(exc)[:4000])
+            self._log(layer, table, None, None, started, t0, "failed", str(exc))
             self.flush_log()
             raise
         self._log(layer, table, rows_read, rows_written, started, t0, "ok", None)
@@ -161,7 +162,9 @@ class Warehouse:
         """Run id of the most recently published refresh, if any."""
         try:
             runs = self.spark.read.parquet(self.published_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         last = runs.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
         return None if last is None else last["run_id"]

@@ -36,13 +36,25 @@ READ_OPTIONS = {
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType,
                mode: str = "FAILFAST") -> DataFrame:
-    """Read extract file(s) at ``path`` into typed rows bound by position."""
+    """Read extract file(s) at ``path`` into typed rows bound by position.
+
+    In FAILFAST mode a malformed line fails the read, and so does a blank one,
+    which the CSV reader would skip.
+    """
+    if mode == "FAILFAST" and not _blank_lines(spark, path).isEmpty():
+        raise ValueError(f"{path} has blank lines")
     return spark.read.options(**READ_OPTIONS).option("mode", mode).schema(schema).csv(path)
 
 
 SOURCE_FILE = "_source_file"
 
 
+def _blank_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line, file) of lines that are empty or hold only white space."""
+    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias(SOURCE_FILE)).where(
+        ~F.col("value").rlike(r"\S"))
+
+
 @dataclass
 class QuarantinedLoad:
     """Result of a load that set malformed lines aside."""
@@ -67,6 +79,10 @@ def ingest_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
               .option("columnNameOfCorruptRecord", CORRUPT).schema(with_corrupt).csv(path))
     flagged = parsed.select("*", F.col(CORRUPT).isNotNull().alias(REJECTED),
                             F.col("_metadata.file_path").alias(SOURCE_FILE))
+    blank = _blank_lines(spark, path).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.col("value").alias(CORRUPT),
+        F.lit(True).alias(REJECTED), SOURCE_FILE)
+    flagged = flagged.union(blank)
     flagged.write.mode("overwrite").partitionBy(REJECTED).parquet(out_path)
     stored = spark.read.schema(T.StructType(list(with_corrupt.fields) + [
         T.StructField(SOURCE_FILE, T.StringType()),

@@ -44,6 +44,8 @@ from stratabase.schemas import bronze_schema
 from stratabase.sources.csv import READ_OPTIONS
 
 BATCH = "batch_id"
+# Files count as new until they have been read, whatever modification time a copying tool gave them.
+ANY_AGE = {"maxFileAge": "365000d"}
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -55,7 +57,7 @@ def ingest_sales_files(spark: SparkSession, landing_dir: str, table_path: str,
                        checkpoint: str, available_now: bool = True,
                        interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
     """Append each new order-lines CSV file in ``landing_dir`` to the bronze table once."""
-    reader = (spark.readStream.options(**READ_OPTIONS).option("mode", "FAILFAST")
+    reader = (spark.readStream.options(**READ_OPTIONS, **ANY_AGE).option("mode", "FAILFAST")
               .schema(bronze_schema("crm_sales_details")))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -68,7 +70,7 @@ def ingest_sales_files(spark: SparkSession, landing_dir: str, table_path: str,
 def clean_sales_stream(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Clean bronze order lines as they arrive and append them to the silver table."""
-    bronze = spark.readStream.schema(bronze_schema("crm_sales_details")).parquet(bronze_path)
+    bronze = spark.readStream.options(**ANY_AGE).schema(bronze_schema("crm_sales_details")).parquet(bronze_path)
     writer = (clean_sales(bronze).writeStream.format("parquet").outputMode("append")
               .option("path", silver_path).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
@@ -84,7 +86,7 @@ def daily_revenue_stream(spark: SparkSession, bronze_path: str, result_path: str
                          checkpoint: str, available_now: bool = True,
                          interval: str = "1 minute") -> StreamingQuery:
     """Keep (line_count, revenue) per cleaned order date up to date as lines arrive."""
-    bronze = spark.readStream.schema(bronze_schema("crm_sales_details")).parquet(bronze_path)
+    bronze = spark.readStream.options(**ANY_AGE).schema(bronze_schema("crm_sales_details")).parquet(bronze_path)
     daily = (clean_sales(bronze).where(F.col("sls_order_dt").isNotNull())
              .groupBy(F.col("sls_order_dt").alias("order_date"))
              .agg(F.count(F.lit(1)).alias("line_count"),
@@ -106,7 +108,7 @@ def latest_customers_stream(spark: SparkSession, source_path: str, result_path:
                             checkpoint: str, available_now: bool = True,
                             interval: str = "1 minute") -> StreamingQuery:
     """Keep the winning raw version of every customer id as extract rows arrive."""
-    rows = spark.readStream.schema(bronze_schema("crm_cust_info")).parquet(source_path)
+    rows = spark.readStream.options(**ANY_AGE).schema(bronze_schema("crm_cust_info")).parquet(source_path)
     winners = (rows.where(F.col("cst_id").isNotNull())
                .groupBy("cst_id")
                .agg(F.min(F.struct(_customer_rank().alias("rank"),
@@ -219,11 +221,8 @@ def latest_customers_table(spark: SparkSession, result_path: str) -> DataFrame:
         F.col("w.cst_create_date").alias("cst_create_date"))
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 600) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` run to finish and re-raise its failure, if any."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

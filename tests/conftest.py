@@ -6,22 +6,15 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from extracts import data_dir
 from stratabase.schemas import BRONZE_TABLES
 
-AS_OF = dt.date(2026, 1, 1)
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extracts import data_dir
 from stratabase.__main__ import main
 from stratabase.schemas import BRONZE_TABLES
 from stratabase.sources.tables import read_sources

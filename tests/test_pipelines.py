@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import AS_OF, data_dir
+from extracts import AS_OF, data_dir
 from stratabase.plans import pipelines
 from stratabase.schemas import BRONZE_TABLES, bronze_schema
 from stratabase.sources.catalog import Warehouse
@@ -47,12 +47,21 @@ def test_csv_binds_by_position_keeping_spaces_and_quotes(spark, scratch):
 
 
 def test_csv_fails_on_malformed_line(spark, scratch):
-    path = _write_lines(scratch, "cat.csv", ["id,cat,subcat,maintenance", "AB_CD,Bath,Mats"])
     path2 = _write_lines(scratch, "sales.csv", [
         "h1,h2,h3,h4,h5,h6,h7,h8,h9", "SO1,P-1,notanumber,20200101,20200102,20200103,1,1,1"])
     with pytest.raises(Exception):
         csv_ingest(spark, path2, bronze_schema("crm_sales_details")).collect()
-    assert csv_ingest(spark, path, bronze_schema("erp_px_cat_g1v2")).count() >= 0
+
+
+@pytest.mark.parametrize("line", ["AB_CD,Bath,Mats", "", "   "])
+def test_no_line_of_a_load_is_lost(spark, scratch, line):
+    """A made-up short, empty or blank line fails a strict load and is quarantined unchanged by the other."""
+    path = _write_lines(scratch, "cat.csv", ["id,cat,subcat,maintenance", "AB_CD,Bath,Mats,Yes", line, "EF_GH,Bath,Mats,No"])
+    schema = bronze_schema("erp_px_cat_g1v2")
+    with pytest.raises(Exception):
+        csv_ingest(spark, path, schema).collect()
+    load = ingest_with_quarantine(spark, path, schema, f"{scratch}/out")
+    assert [r.raw_line for r in load.rejected.collect()] == [line] and load.loaded == 2
 
 
 def test_quarantine_keeps_good_rows_and_sets_aside_bad(spark, scratch):

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extracts import data_dir
 from rowcompare import rows_of_spark
 from stratabase.plans.silver import clean_customers, clean_sales
 from stratabase.sources.tables import read_sources
