@@ -75,8 +75,8 @@ class ByteNetwork:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
     def score(self, texts: list[bytes]) -> list[float]:
-        """Probability for each text that it is good. The empty text counts as one zero byte."""
-        texts = [t or b"\0" for t in texts]
+        """Probability for each text that it is good. The empty text counts as one line end."""
+        texts = [t or b"\n" for t in texts]
         lengths = np.array([len(t) for t in texts], np.int64)
         # Texts start at block borders, with room between them that no repetition reaches across.
         starts = np.concatenate([[0], np.cumsum(-(-(lengths + LAG + RUN) // STEP) * STEP)])
@@ -116,7 +116,7 @@ class ByteNetwork:
         return self
 
     def _add_gradient(self, text: bytes, label: float, grads: list[np.ndarray]) -> None:
-        data = np.frombuffer(text or b"\0", np.uint8)
+        data = np.frombuffer(text or b"\n", np.uint8)
         total, code = self.respond(data, 0, len(data))
         total = np.pad(total, ((0, 0), (0, -len(data) % STEP)), constant_values=-np.inf).reshape(FILTERS, -1, STEP)
         at = total.argmax(2)

@@ -72,7 +72,8 @@ class WordHasher:
 
         A stretch ends at a separator, so no word is cut. Null texts have no words.
         """
-        ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", "\n").cast(pa.large_string())
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        ended = pc.binary_join_element_wise(texts, *(pa.scalar(s, pa.large_string()) for s in ("", "\n")))
         if not len(ended):
             return
         offsets = np.frombuffer(ended.buffers()[1], np.int64)[ended.offset:ended.offset + len(ended) + 1]
