@@ -20,16 +20,19 @@ from stratabase.llm.tables import broadcast_if_small, stored, table
 VARIABLE = "<*>"
 
 
+def _masked(line: Column) -> Column:
+    """The line with every token that holds a digit replaced."""
+    return F.regexp_replace(line, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)
+
+
 def _lines(df: DataFrame, id_col: str, text_col: str, depth: int, shortest: int) -> DataFrame:
-    """(id, mark, place, line, leaf) of every line with at least ``shortest`` tokens, variable ones masked."""
-    lines = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"),
-                      F.posexplode_outer(F.split(text_col, "\n")).alias("place", "line"))
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(F.col("line"))
+    """(id, mark, place, line, leaf) of every line with at least ``shortest`` tokens."""
+    # The text is hashed and split before its lines become rows, so once and not for every line.
+    texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.split(text_col, "\n").alias("lines"))
+    lines = texts.select("id", "mark", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
     blanks = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    return (lines.select("id", "mark", "place", F.trim(masked).alias("line"))
-            .withColumn("blanks", blanks).where(F.col("blanks") >= shortest - 1)
-            .select("id", "mark", "place", "line",
-                    F.xxhash64("blanks", F.substring_index("line", " ", depth)).alias("leaf")))
+    return lines.where(blanks >= shortest - 1).select(
+        "id", "mark", "place", "line", F.xxhash64(blanks, _masked(F.substring_index("line", " ", depth))).alias("leaf"))
 
 
 def _in_documents(lines: DataFrame, key: str, documents: int) -> DataFrame:
@@ -67,19 +70,31 @@ def drop_recurring_lines(df: DataFrame, documents: int = 5, depth: int = 3, shor
     """
     lines = _lines(df, id_col, text_col, depth, shortest)
     leaves = stored(_in_documents(lines, "leaf", documents), "leaves")
-    candidates = stored(lines.join(broadcast_if_small(leaves, F.lit(64)), "leaf"), "lines")
-    fitted = candidates.join(_templates(candidates, agreement), "leaf", "left").select(
+    candidates = stored(lines.join(broadcast_if_small(leaves, F.lit(64)), "leaf").withColumn("line", _masked(F.col("line"))),
+                        "lines")
+    templates = stored(_templates(candidates, agreement), "templates")
+    templates = broadcast_if_small(templates, F.octet_length(F.concat_ws(" ", "template")) + 16 * F.size("template") + 64)
+    fitted = stored(candidates.join(templates, "leaf", "left").select(
         "id", "mark", "place", F.when(_fits(F.col("line"), F.col("template")), F.col("leaf"))
-        .otherwise(F.xxhash64("leaf", "line")).alias("template"))
-    fitted = stored(fitted, "fitted-lines")
-    dropped = (fitted.join(_in_documents(fitted, "template", documents), "template", "left_semi")
-               .groupBy(F.col("id").alias("of"), F.col("mark").alias("of_mark")).agg(F.collect_set("place").alias("places")))
+        .otherwise(F.xxhash64("leaf", "line")).alias("template")), "fitted-lines")
+    recurring = stored(_in_documents(fitted, "template", documents), "recurring")
+    dropped = (fitted.join(broadcast_if_small(recurring, F.lit(64)), "template", "left_semi")
+               .groupBy(F.col("id").alias("of"), F.col("mark").alias("of_mark"))
+               .agg(F.array_sort(F.collect_set("place")).alias("places")))
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     return texts.join(dropped, F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")), "left").select(
         F.col("id").alias(id_col), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-            F.split("text", "\n"), lambda line, i: ~F.array_contains("places", i)), "\n")).alias("kept"))
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("places"))).alias("kept"))
+
+
+def _without(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``, an ascending list: the stretches between them, joined."""
+    stretches = lambda lines: F.flatten(F.zip_with(
+        F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(lines))),
+        lambda before, after: F.slice(lines, before + 2, after - before - 1)))
+    # The list of one element gives the split lines a name, so that the text is split once.
+    return F.array_join(F.element_at(F.transform(F.array(F.split(text, "\n")), stretches), 1), "\n")
 
 
 def document_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
