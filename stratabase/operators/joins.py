@@ -2,13 +2,14 @@
 
 All joins in the pipeline are single-column equi-joins of a big table (sales,
 customers) against a lookup (dimension, catalogue, parent keys). ``keyed_join``
-counts the lookup first: under a row limit it is broadcast, so the big side is
-never shuffled. Over the limit the join shuffles, and keys of the big side
-that hold a large share of its rows (one product can carry a tenth of all
-sales) are salted: their rows spread over ``salt_buckets`` sub-keys and the
-matching lookup rows are replicated once per sub-key. The heavy-hitter list
-is a top-k with a fixed k, found by a small job on a sample, so it is always
-small enough to pass along as literals.
+measures the lookup first: under a limit of rows and bytes it is broadcast, so
+the big side is never shuffled. Over the limit the join shuffles, and keys of
+the big side that hold a large share of its rows (one product can carry a tenth
+of all sales) are salted: their rows spread over ``salt_buckets`` sub-keys and
+the matching lookup rows are replicated once per sub-key. Rows without a key
+match nothing and are spread in the same way. The heavy keys are found by a
+small job on a sample. Only so many keys can hold a thousandth of all rows, so
+their list is always small enough to pass along as literals.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from stratabase.session import shuffle_partitions
 
 BROADCAST_ROWS_CONF = "stratabase.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000  # about 50 MB for a two-column lookup
-HOT_KEYS = 64           # most frequent keys checked for salting
+BROADCAST_BYTES = 256 << 20  # however few its rows, a larger lookup is not broadcast
+HOT_KEYS = 1000         # most frequent keys checked for salting; any other holds under a thousandth of the rows
 HOT_MIN_ROWS = 100_000  # a key is hot once it holds this many rows
 HOT_SAMPLE = 0.01       # share of rows sampled to find hot keys
 
@@ -31,6 +33,13 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def fits_broadcast(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` has at most ``limit`` rows and BROADCAST_BYTES bytes, by the length of its values as text."""
+    width = F.octet_length(F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in df.columns])) + 8 * len(df.columns)
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("long")).alias("bytes")).first()
+    return size["rows"] <= limit and (size["bytes"] or 0) <= BROADCAST_BYTES
+
+
 def hot_keys(df: DataFrame, key: str, top: int | None = None, min_rows: int | None = None,
              sample: float | None = None) -> DataFrame:
     """At most ``top`` non-NULL values of ``key`` estimated to hold ``min_rows`` rows or more.
@@ -51,34 +60,30 @@ def hot_keys(df: DataFrame, key: str, top: int | None = None, min_rows: int | No
 
 def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                how: str = "left", *, extra: Column | None = None,
-               right_rows: int | None = None, salt_buckets: int | None = None,
+               salt_buckets: int | None = None,
                hot_from: DataFrame | None = None) -> DataFrame:
     """``left`` joined to ``right`` on ``left_key = right_key`` (NULL never matches).
 
     ``how`` is any join type that keeps the left side's rows as the driving
     side: left, inner, left_semi or left_anti. ``extra`` adds a non-equi
-    condition (a range test, say) evaluated on each key match. Pass
-    ``right_rows`` when the lookup's size is already known, and ``hot_from``
+    condition (a range test, say) evaluated on each key match. Pass ``hot_from``
     when ``left`` is derived from a cheaper table that carries the same key
     column, so that finding heavy keys does not recompute ``left``.
     """
     cond = F.col(left_key) == F.col(right_key)
     if extra is not None:
         cond = cond & extra
-    rows = right.count() if right_rows is None else right_rows
-    if rows <= broadcast_limit(left):
+    if fits_broadcast(right, broadcast_limit(left)):
         return left.join(F.broadcast(right), cond, how)
 
     # At most HOT_KEYS values: a proven bound, so they travel as literals.
     hot = [r["_hot_key"] for r in hot_keys(hot_from if hot_from is not None else left,
                                            left_key).collect()]
-    if not hot:
-        return left.join(right, cond, how)
     buckets = salt_buckets or shuffle_partitions(left.sparkSession)
     # Content plus input partition: deterministic on retry, and exact copies of a
     # row that arrived in different partitions still spread over the buckets.
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.spark_partition_id())
-    salted_left = left.withColumn("_salt", F.when(F.col(left_key).isin(hot),
+    salted_left = left.withColumn("_salt", F.when(F.col(left_key).isNull() | F.col(left_key).isin(hot),
                                                   F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
     replicated = right.withColumn("_rsalt", F.explode(
         F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratabase.functions.cleanse import col, prefer_source
-from stratabase.operators.joins import keyed_join
+from stratabase.operators.joins import enrich, keyed_join
 
 # ---------------------------------------------------------------- predicates
 
@@ -132,9 +132,21 @@ def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
         df.where(F.col(key).isNull()))
 
 
-def join_fanout(joined: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
-    """Keys that occur more than once after an enrichment; NULL is an ordinary value."""
-    counts = joined.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+def join_fanout(master: DataFrame, key: str, lookups: Sequence[tuple[DataFrame, str, str]],
+                count_name: str = "row_count") -> DataFrame:
+    """Keys that occur more than once after ``enrich(master, lookups)``; NULL is an ordinary value.
+
+    The enriched rows are counted without building them: each lookup is reduced to
+    the number of rows per key, and a master row stands for the product of its numbers.
+    """
+    counted = [(lookup.where(F.col(lookup_key).isNotNull()).groupBy(F.col(lookup_key).alias(f"_key{i}"))
+                .agg(F.count(F.lit(1)).alias(f"_n{i}")), master_key, f"_key{i}")
+               for i, (lookup, master_key, lookup_key) in enumerate(lookups)]
+    columns = dict.fromkeys([key, *(master_key for _, master_key, _ in lookups)])
+    copies = F.lit(1).cast("long")
+    for i in range(len(lookups)):
+        copies = copies * F.coalesce(F.col(f"_n{i}"), F.lit(1))
+    counts = enrich(master.select(*columns), counted).groupBy(key).agg(F.sum(copies).alias(count_name))
     return counts.where(F.col(count_name) > 1)
 
 

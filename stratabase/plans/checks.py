@@ -37,7 +37,8 @@ from stratabase.operators.quality import (
     union_all,
     value_counts,
 )
-from stratabase.plans.gold import current_products, enriched_customers
+from stratabase.operators.rows import current_rows
+from stratabase.plans.gold import enriched_customers
 from stratabase.plans.silver import CUSTOMER_TIEBREAK
 from stratabase.schemas import BRONZE_DDL
 
@@ -157,14 +158,15 @@ def duplicate_sales_lines(bronze_sales: DataFrame) -> DataFrame:
 
 
 def customer_join_fanout(silver: dict[str, DataFrame]) -> DataFrame:
-    joined = enriched_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                silver["erp_loc_a101"])
-    return join_fanout(joined, "cst_id")
+    """Customer ids that the ERP demographics and locations turn into several rows."""
+    return join_fanout(silver["crm_cust_info"], "cst_id", [(silver["erp_cust_az12"], "cst_key", "cid"),
+                                                           (silver["erp_loc_a101"], "cst_key", "cid")])
 
 
 def product_join_fanout(silver: dict[str, DataFrame]) -> DataFrame:
-    joined = current_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return join_fanout(joined, "prd_key")
+    """Current product numbers that the category catalogue turns into several rows."""
+    return join_fanout(current_rows(silver["crm_prd_info"], "prd_end_dt"), "prd_key",
+                       [(silver["erp_px_cat_g1v2"], "cat_id", "id")])
 
 
 def unresolved_fact_keys(fact: DataFrame) -> DataFrame:

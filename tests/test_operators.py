@@ -119,9 +119,32 @@ def test_invalid_int_dates_show_zero_as_null(spark):
     assert got == {(None, 2), (1234, 1), (20991231, 1)}
 
 
-def test_join_fanout_counts_null_as_a_value(spark):
-    df = spark.createDataFrame([(None,), (None,), (1,)], "k INT")
-    assert [(r.k, r.row_count) for r in quality.join_fanout(df, "k").collect()] == [(None, 2)]
+def test_join_fanout_multiplies_the_matches(spark):
+    master = spark.createDataFrame([(None, "x"), (None, "x"), (1, "a"), (2, "b"), (3, None)], "k INT, j STRING")
+    one = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "p STRING")
+    two = spark.createDataFrame([("a",), ("a",)], "q STRING")
+    got = quality.join_fanout(master, "k", [(one, "j", "p"), (two, "j", "q")])
+    assert {(r.k, r.row_count) for r in got.collect()} == {(None, 2), (1, 6)}
+
+
+def test_rows_without_a_key_are_spread(spark, tiny_broadcast_limit):
+    left = spark.range(3000).selectExpr("CAST(NULL AS INT) AS k", "id AS v")
+    right = spark.createDataFrame([(1, "n")], "rk INT, name STRING")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would merge the small partitions again
+    try:
+        got = joins.keyed_join(left, right, "k", "rk", "left")
+        parts = got.select(F.spark_partition_id().alias("part"), "v").groupBy("part").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(r["count"] for r in parts) == 3000 and len(parts) > 2
+
+
+def test_wide_lookups_are_not_broadcast(spark, monkeypatch):
+    wide = spark.createDataFrame([(1, "n" * 500)], "rk INT, name STRING")
+    assert joins.fits_broadcast(wide, 10)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 400)
+    assert not joins.fits_broadcast(wide, 10)
 
 
 def test_inconsistent_measures_use_signed_price(spark):
