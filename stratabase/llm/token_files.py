@@ -31,7 +31,7 @@ from stratabase.session import scratch_path
 #: Stretches of text whose ids a Python worker remembers.
 CACHED = 300_000
 #: Bytes of text encoded at a time.
-STEP = 2 << 20
+STEP = 8 << 20
 
 
 class BatchEncoder:
