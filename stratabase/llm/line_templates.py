@@ -2,11 +2,12 @@
 
 Lines are sorted into a tree of fixed depth, as log messages are: first by
 their number of tokens, then by their leading tokens, where tokens with digits
-count as variable. All lines of a leaf vote on each position. Where one token
-has the majority it becomes part of the leaf's template, elsewhere the template
-takes any token. Lines that don't fit their leaf's template, and lines of
-leaves that agree on too little, are templates of their own. Templates found in
-enough documents are dropped from all of them.
+count as variable. Short lines share a leaf only if all their tokens agree, as
+too little would be left of them otherwise. All lines of a leaf vote on each
+position. Where one token has the majority it becomes part of the leaf's
+template, elsewhere the template takes any token. Lines that don't fit their
+leaf's template, and lines of leaves that agree on too little, are templates of
+their own. Templates found in enough documents are dropped from all of them.
 """
 
 from __future__ import annotations
@@ -26,13 +27,17 @@ def _masked(line: Column) -> Column:
 
 
 def _lines(df: DataFrame, id_col: str, text_col: str, depth: int, shortest: int) -> DataFrame:
-    """(id, mark, place, line, leaf) of every line with at least ``shortest`` tokens."""
+    """(id, mark, place, line, leaf) of every line that isn't blank."""
     # The text is hashed and split before its lines become rows, so once and not for every line.
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.split(text_col, "\n").alias("lines"))
     lines = texts.select("id", "mark", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
     blanks = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    return lines.where(blanks >= shortest - 1).select(
-        "id", "mark", "place", "line", F.xxhash64(blanks, _masked(F.substring_index("line", " ", depth))).alias("leaf"))
+    short = blanks < shortest - 1
+    leading = _masked(F.when(short, F.col("line")).otherwise(F.substring_index("line", " ", depth)))
+    only_variable = ~F.col("line").rlike("(?<![^ ])[^ 0-9]++(?![^ ])")
+    return lines.where(F.col("line").rlike(r"\S")).select(
+        "id", "mark", "place", "line",
+        F.xxhash64(blanks, F.when(short & only_variable, F.col("line")).otherwise(leading)).alias("leaf"))
 
 
 def _in_documents(lines: DataFrame, key: str, documents: int) -> DataFrame:
@@ -63,10 +68,12 @@ def drop_recurring_lines(df: DataFrame, documents: int = 5, depth: int = 3, shor
                          agreement: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_lines, n_dropped, and kept, the text without recurring lines.
 
-    A line goes if its template is in at least ``documents`` documents. Lines
-    of fewer than ``shortest`` tokens always stay. A null text has no lines
-    and stays null. Documents are told apart by id and text, so rows that
-    repeat both count once, and each of them is returned with the same result.
+    A line goes if its template is in at least ``documents`` documents. In lines
+    of fewer than ``shortest`` tokens only tokens with digits are variable, and
+    those without any other token, such as a year, go by their own text. Blank
+    lines stay. A null text has no lines and stays null. Documents are told apart
+    by id and text, so rows that repeat both count once, and each of them is
+    returned with the same result.
     """
     lines = _lines(df, id_col, text_col, depth, shortest)
     leaves = stored(_in_documents(lines, "leaf", documents), "leaves")

@@ -8,8 +8,15 @@ def test_variable_fields_are_generalised(spark):
                 f"All rights of this page reserved") for i, name in enumerate(names)]
     found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), documents=5, agreement=0.5, depth=3)
     for row in found.collect():
-        assert row.n_lines == 4 and row.n_dropped >= 2
-        assert "short one" in row.kept and "Posted" not in row.kept and "rights" not in row.kept
+        assert row.n_lines == 4 and row.n_dropped >= 3
+        assert "short one" not in row.kept and "Posted" not in row.kept and "rights" not in row.kept
+
+
+def test_short_lines(spark):
+    """Made-up pages: short lines recur with other numbers, but not with other words, and a year alone is no template."""
+    rows = [(i, f"Contact us\nPage {i}\nBy {name}\n{1990 + i}\n\n2024") for i, name in enumerate(["ann", "bob", "cat", "dan", "eve"])]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), depth=1)
+    assert {r.doc_id: r.kept for r in found.collect()} == {i: "\n".join(text.split("\n")[2:5]) for i, text in rows}
 
 
 def test_lines_of_their_own_stay(spark):
