@@ -8,6 +8,9 @@ position. Where one token has the majority it becomes part of the leaf's
 template, elsewhere the template takes any token. Lines that don't fit their
 leaf's template, and lines of leaves that agree on too little, are templates of
 their own. Templates found in enough documents are dropped from all of them.
+
+A long line with equal text is no coincidence in two documents already, but it
+may be content. It is dropped from all but the first of them.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def _masked(line: Column) -> Column:
 
 
 def _lines(df: DataFrame, id_col: str, text_col: str, depth: int, shortest: int) -> DataFrame:
-    """(id, mark, place, line, leaf) of every line that isn't blank."""
+    """(id, mark, place, line, tokens, leaf) of every line that isn't blank."""
     # The text is hashed and split before its lines become rows, so once and not for every line.
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.split(text_col, "\n").alias("lines"))
     lines = texts.select("id", "mark", F.posexplode("lines").alias("place", "line")).withColumn("line", F.trim("line"))
@@ -36,7 +39,7 @@ def _lines(df: DataFrame, id_col: str, text_col: str, depth: int, shortest: int)
     leading = _masked(F.when(short, F.col("line")).otherwise(F.substring_index("line", " ", depth)))
     only_variable = ~F.col("line").rlike("(?<![^ ])[^ 0-9]++(?![^ ])")
     return lines.where(F.col("line").rlike(r"\S")).select(
-        "id", "mark", "place", "line",
+        "id", "mark", "place", "line", (blanks + 1).alias("tokens"),
         F.xxhash64(blanks, F.when(short & only_variable, F.col("line")).otherwise(leading)).alias("leaf"))
 
 
@@ -60,32 +63,45 @@ def _templates(lines: DataFrame, agreement: float) -> DataFrame:
             .where(F.col("agreed") >= agreement).select("leaf", "template"))
 
 
+def _passages_seen_before(lines: DataFrame, passage: int) -> DataFrame:
+    """(id, mark, place) of lines of at least ``passage`` tokens that a document with a smaller id has too."""
+    document = F.struct("id", "mark")
+    passages = stored(lines.where(F.col("tokens") >= passage).select(
+        "place", document.alias("document"), F.xxhash64("line").alias("passage")), "passages")
+    repeated = stored(passages.groupBy("passage").agg(F.min("document").alias("first"), F.max("document").alias("last"))
+                      .where(~F.col("first").eqNullSafe(F.col("last"))).select("passage", "first"), "repeated-passages")
+    return (passages.join(broadcast_if_small(repeated, F.lit(64)), "passage")
+            .where(~F.col("document").eqNullSafe(F.col("first"))).select("document.id", "document.mark", "place"))
+
+
 def _fits(line: Column, template: Column) -> Column:
     return F.forall(F.zip_with(F.split(line, " "), template, lambda t, wanted: wanted.isNull() | (t == wanted)), lambda ok: ok)
 
 
 def drop_recurring_lines(df: DataFrame, documents: int = 5, depth: int = 3, shortest: int = 4,
-                         agreement: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         agreement: float = 0.7, passage: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_lines, n_dropped, and kept, the text without recurring lines.
 
     A line goes if its template is in at least ``documents`` documents. In lines
     of fewer than ``shortest`` tokens only tokens with digits are variable, and
     those without any other token, such as a year, go by their own text. Blank
-    lines stay. A null text has no lines and stays null. Documents are told apart
+    lines stay. A line of at least ``passage`` tokens in fewer documents stays only
+    in the one with the smallest id. A null text has no lines and stays null. Documents are told apart
     by id and text, so rows that repeat both count once, and each of them is
     returned with the same result.
     """
     lines = _lines(df, id_col, text_col, depth, shortest)
     leaves = stored(_in_documents(lines, "leaf", documents), "leaves")
-    candidates = stored(lines.join(broadcast_if_small(leaves, F.lit(64)), "leaf").withColumn("line", _masked(F.col("line"))),
-                        "lines")
+    candidates = stored(lines.drop("tokens").join(broadcast_if_small(leaves, F.lit(64)), "leaf")
+                        .withColumn("line", _masked(F.col("line"))), "lines")
     templates = stored(_templates(candidates, agreement), "templates")
     templates = broadcast_if_small(templates, F.octet_length(F.concat_ws(" ", "template")) + 16 * F.size("template") + 64)
     fitted = stored(candidates.join(templates, "leaf", "left").select(
         "id", "mark", "place", F.when(_fits(F.col("line"), F.col("template")), F.col("leaf"))
         .otherwise(F.xxhash64("leaf", "line")).alias("template")), "fitted-lines")
     recurring = stored(_in_documents(fitted, "template", documents), "recurring")
-    dropped = (fitted.join(broadcast_if_small(recurring, F.lit(64)), "template", "left_semi")
+    dropped = (fitted.join(broadcast_if_small(recurring, F.lit(64)), "template", "left_semi").select("id", "mark", "place")
+               .union(_passages_seen_before(lines, passage))
                .groupBy(F.col("id").alias("of"), F.col("mark").alias("of_mark"))
                .agg(F.array_sort(F.collect_set("place")).alias("places")))
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))

@@ -19,6 +19,16 @@ def test_short_lines(spark):
     assert {r.doc_id: r.kept for r in found.collect()} == {i: "\n".join(text.split("\n")[2:5]) for i, text in rows}
 
 
+def test_long_lines_stay_once(spark):
+    """Made-up pages: a passage in three documents stays in the first, a sentence in three documents stays in all."""
+    passage, sentence = " ".join(f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"), "This sentence stands in three documents"
+    own = {None: "first", 1: "second", 2: "third"}
+    rows = [(i, f"{w} page\n{passage}\n{sentence}") for i, w in own.items()]
+    found = drop_recurring_lines(spark.createDataFrame(rows[::-1], "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in found.collect()} == {
+        None: rows[0][1], 1: f"second page\n{sentence}", 2: f"third page\n{sentence}"}
+
+
 def test_lines_of_their_own_stay(spark):
     """A leaf whose lines agree on little has no template."""
     rows = [(i, " ".join(["We", "saw", "the", *(f"{w}{'abcdefgh'[i]}" for w in ("p", "q", "r", "s", "t"))])) for i in range(8)]
