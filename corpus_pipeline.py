@@ -26,9 +26,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    found = jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Ids may be missing or shared by different texts, so documents are told apart by id and text.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = jaccard.near_duplicates(keyed, id_col="__key").select("__key", "component_id")
+    members = stored(keyed.select("__key", "doc_id").join(groups, "__key"), "near-copy-groups")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__key")).alias("smallest")
+    kept = members.groupBy("component_id").agg(smallest).select("smallest.__key")
+    copies = members.join(kept, "__key", "left_anti").select("__key")
+    return keyed.join(copies, "__key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
