@@ -5,8 +5,9 @@
 
 ``refresh`` expects one CSV file or folder per extract under ``--extracts``,
 named after the table (``crm_cust_info``, ...). ``run`` reads the extracts
-stored as ``<table>.parquet`` and writes the result as Parquet, or shows it
-when ``--out`` is omitted.
+stored as ``<table>.parquet`` and writes the result as Parquet. Without
+``--out`` it prints the result; if that has more than 50 rows, it prints the
+first 50, says so and exits with an error.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from stratabase.plans.pipelines import warehouse_refresh
 from stratabase.schemas import BRONZE_TABLES
 from stratabase.session import build_session
 
+#: Rows printed at most.
+PRINTED = 50
+
 RUNNABLE = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__
                   and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
@@ -51,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="one report or check over stored extracts")
     run.add_argument("name", choices=RUNNABLE)
     run.add_argument("--sources", required=True)
-    run.add_argument("--out")
+    run.add_argument("--out", help=f"folder for the whole result; without it, at most {PRINTED} rows are printed")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -64,7 +68,10 @@ def main(argv: list[str] | None = None) -> None:
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:
-            result.show(50, truncate=False)
+            rows = result.take(PRINTED + 1)
+            spark.createDataFrame(rows[:PRINTED], result.schema).show(PRINTED, truncate=False)
+            if len(rows) > PRINTED:
+                raise SystemExit(f"only the first {PRINTED} rows are shown; --out FOLDER writes the whole result")
 
 
 if __name__ == "__main__":

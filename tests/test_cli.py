@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from extracts import data_dir
@@ -22,6 +23,13 @@ def test_run_writes_the_report(spark, scratch):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and 0 < len(rows) <= 20
 
 
+def test_a_cut_print_is_an_error(spark, capsys):
+    main(["run", "top_selling_products", "--sources", data_dir("sf0.001")])
+    assert "rank" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="first 50 rows"):
+        main(["run", "silver_customers", "--sources", data_dir("sf0.001")])
+
+
 def test_refresh_publishes_the_star(spark, scratch):
     tables = read_sources(spark, data_dir("sf0.001"))
     for t in BRONZE_TABLES:
