@@ -1,8 +1,9 @@
 """Near-duplicate documents: a join on the Jaccard similarity of their word n-grams.
 
-Documents and n-grams form a sparse incidence matrix, and the product of the
-matrix with its transpose holds the overlap of every pair of documents. Only
-entries that can reach the threshold are ever computed:
+Documents and n-grams form a sparse incidence matrix. Its product with its
+transpose would hold the overlap of every pair of documents, but nearly all of
+them are far below the threshold. So the product is not computed; a prefix
+filter finds the pairs that can reach the threshold, and only those are compared:
 
 * The matrix is dealt out in blocks of columns (n-grams). A block knows how
   many documents have each of its n-grams; those of a single document can't
@@ -12,7 +13,7 @@ entries that can reach the threshold are ever computed:
   partner and leave the matrix.
 * In the rest, two partners must meet in the rarest of their shared n-grams,
   in as many as the size bound leaves open. Only there are pairs proposed, and
-  their overlap is counted over all shared n-grams.
+  their overlap is counted by intersecting their two whole rows.
 
 Documents with equal n-gram sets are one row of the matrix. In a large group
 of near copies not every pair is needed to know that they belong together: all
