@@ -48,8 +48,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, packed as little-endian unsigned 32-bit integers, and their number."""
-    encoded = byte_bpe.encode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Replace each text by its token ids, packed as little-endian unsigned 32-bit integers, and their number.
+
+    The text is gone afterwards, so the ids are decoded first; any difference fails the run.
+    """
+    # Decoding in the same pass needs no second set of Python workers with a vocabulary each.
+    encoded = byte_bpe.encode(docs, tokenizer_file("byte_bpe_50k.tiktoken"), verify=True)
     return encoded.drop("text").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

@@ -117,14 +117,22 @@ def _map_column(df: DataFrame, source: str, target: str, convert) -> DataFrame:
     return df.mapInArrow(run, T.StructType([*fields, T.StructField(target, T.BinaryType())]))
 
 
-def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids",
+           verify: bool = False) -> DataFrame:
     """Add ``ids_col``: the token ids of ``text_col`` as packed little-endian unsigned 32-bit integers.
 
     A null text is encoded as the empty text, which has no tokens. Repeated
     rows are encoded alike; an existing column named ``ids_col`` is replaced.
+    With ``verify`` the ids are decoded again, and any difference fails the run.
     """
-    return _map_column(df, text_col, ids_col, lambda text: np.array(
-        codec(vocabulary).encode(text or ""), "<u4").tobytes())
+    def packed(text: str | None) -> bytes:
+        text = text or ""
+        ids = np.array(codec(vocabulary).encode(text), "<u4")
+        if verify and codec(vocabulary).decode(ids) != text.encode():
+            raise ValueError(f"token ids don't decode to their text, which starts with {text[:80]!r}")
+        return ids.tobytes()
+
+    return _map_column(df, text_col, ids_col, packed)
 
 
 def decode(df: DataFrame, vocabulary: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
