@@ -141,23 +141,42 @@ class ByteNetwork:
             np.add.at(grads[0][k], (which, code[at + k]), back)
 
 
-def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, longest: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
-    """(text, label) of ``rows`` labelled documents drawn by a hash of their id, the same in every run.
+def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, longest: int = 1 << 20,
+                    most: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
+    """(text, label) of at most ``rows`` labelled documents drawn by a hash of their id, the same in every run.
 
-    Texts of more than ``longest`` bytes, null texts and null labels are left out of the sample.
+    The ids are drawn first, so that no other text leaves its task. Null texts
+    and labels are left out, and so are texts of more than ``longest`` bytes and
+    those that would take the sample over ``most`` bytes: it is held in memory.
     """
-    chosen = (documents.select(id_col, text_col).where(F.octet_length(text_col) <= longest)
-              .join(labels.where(F.col(label).isNotNull()).select(id_col, F.col(label).alias("label")), id_col)
-              .orderBy(F.xxhash64(F.lit(17), id_col), F.xxhash64(text_col)).limit(rows))
-    return chosen.select(F.col(text_col).alias("text"), "label").toPandas()
-
-
-def train(documents: DataFrame, labels: DataFrame, rows: int = 2500, longest: int = 16_384,
-          label: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> ByteNetwork:
-    """Fit the network on at most ``rows`` labelled documents; without any it stays as initialized."""
-    sample = training_sample(documents, labels, label, rows, longest, id_col, text_col)
-    return ByteNetwork().fit([t.encode() for t in sample.text], sample.label.to_numpy(np.float32))
+    documents = documents.select(F.col(id_col), F.col(text_col).alias("text")).where("text is not null")
+    known = labels.where(F.col(label).isNotNull()).groupBy(id_col).agg(F.max(label).alias("label"))
+    drawn = known.join(documents.select(id_col), id_col, "left_semi").orderBy(
+        F.xxhash64(F.lit(17), id_col), id_col).limit(rows).toPandas()
+    if drawn.empty:
+        return pd.DataFrame({"text": [], "label": []})
+    spark, kind = documents.sparkSession, known.schema
+    found = documents.join(F.broadcast(spark.createDataFrame(drawn, kind)), id_col)
+    sizes = found.groupBy(id_col).agg(F.sum(F.octet_length("text").cast("long")).alias("size")).toPandas()
+    sizes = drawn.merge(sizes, on=id_col)
+    sizes = sizes[sizes["size"] <= longest]
+    drawn = sizes[sizes["size"].cumsum() <= most][[id_col, "label"]]
+    found = documents.join(F.broadcast(spark.createDataFrame(drawn, kind)), id_col)
+    return found.toPandas().sort_values([id_col, "text"])[["text", "label"]]
+
+
+def train(documents: DataFrame, labels: DataFrame, rows: int = 2500, label: str = "quality", id_col: str = "doc_id",
+          text_col: str = "text") -> ByteNetwork:
+    """Fit the network on at most ``rows`` labelled documents.
+
+    Without examples of both labels there is nothing to learn, and every text scores 0.5.
+    """
+    sample = training_sample(documents, labels, label, rows, id_col=id_col, text_col=text_col)
+    network = ByteNetwork()
+    if sample.label.nunique() < 2:
+        network.combine[:] = 0
+        return network
+    return network.fit([t.encode() for t in sample.text], sample.label.to_numpy(np.float32))
 
 
 def add_scores(df: DataFrame, network: ByteNetwork, text_col: str = "text", score_col: str = "score") -> DataFrame:

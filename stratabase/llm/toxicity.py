@@ -27,6 +27,9 @@ from stratabase.llm.words import NOT_ALPHANUMERIC, WordHasher
 
 #: Bytes of a word beginning that counts as a token of its own.
 STEM = 5
+#: Share of the given labels taken to be wrong, and how many clean texts flagged are as bad as a toxic one missed
+#: (if there were as many of either).
+WRONG_LABELS, MISSED = 0.001, 5
 #: Most lexicon voters, and most tokens that the classifier weighs.
 VOTERS, VOCABULARY = 96, 1024
 
@@ -67,13 +70,13 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
     share this evidence: one plus its correlations, inside the classes, with
     the others that fire too. A voter that stays silent says nothing; that none fires at
     all is a vote of its own. Rates, correlations and the class of every row
-    are estimated together, starting from ``start``.
+    are estimated together. The label given to an example, ``start``, votes too, as one that is seldom wrong.
     """
     votes = np.column_stack([votes, ~votes.any(1)]).astype(float)
     posterior = start.astype(float)
     for _ in range(rounds):
         classes = (1 - posterior, posterior)
-        rates = [(w @ votes + 0.05) / (w.sum() + 0.1) for w in classes]
+        rates = [(w @ votes + 1) / (w.sum() + 2) for w in classes]
         spread = sum((w[:, None] * (votes - r)).T @ (votes - r) for w, r in zip(classes, rates, strict=True))
         scale = np.sqrt(np.diag(spread)) + 1e-9
         shared = np.clip(spread / scale / scale[:, None], 0, 1)
@@ -81,6 +84,7 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.nd
         shared[shared < 0.1] = 0  # chance correlations of a finite sample
         share = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
         z = (votes / (1 + votes @ shared)) @ np.log(rates[1] / rates[0]) + np.log(share / (1 - share))
+        z += np.where(start > 0.5, 1, -1) * np.log((1 - WRONG_LABELS) / WRONG_LABELS)
         posterior = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     return posterior
 
@@ -131,21 +135,26 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 400, rate: float = 0.05,
               penalty: float = 5e-5) -> tuple[np.ndarray, float]:
-    """Weights and constant of a logistic regression on soft labels, by Adam over all rows."""
+    """Weights and constant of a logistic regression on soft labels, by Adam over all rows.
+
+    Clean texts weigh as much together as toxic ones would if a missed one counted once.
+    """
     w, m, v = np.zeros(x.shape[1] + 1, np.float32), 0.0, 0.0
     y = y.astype(np.float32)
+    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    cost = np.where(y > 0.5, MISSED * 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     for t in range(1, steps + 1):
-        off = 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) - y
+        off = cost * (1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) - y)
         g = np.append(off @ x / len(x) + penalty * w[:-1], off.mean())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= (rate * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-8)).astype(np.float32)
     return w[:-1], float(w[-1])
 
 
-def train(documents: DataFrame, labels: DataFrame, rows: int = 6000, longest: int = 16_384,
-          label: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit a model on at most ``rows`` labelled documents of at most ``longest`` bytes."""
-    return fit(training_sample(documents, labels, label, rows, longest, id_col, text_col))
+def train(documents: DataFrame, labels: DataFrame, rows: int = 6000, label: str = "toxic",
+          id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Fit a model on at most ``rows`` labelled documents."""
+    return fit(training_sample(documents, labels, label, rows, id_col=id_col, text_col=text_col))
 
 
 def add_scores(df: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
