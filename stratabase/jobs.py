@@ -11,23 +11,24 @@ the extracts' own as-of date.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratabase.operators.rows import preview_repair
-from stratabase.plans import checks, pipelines, reports, silver
-from stratabase.plans.gold import Star, build_star
-from stratabase.schemas import BRONZE_TABLES
+from stratabase.plans import checks, identities, pipelines, reports, silver
+from stratabase.plans.gold import build_star
+from stratabase.schemas import BRONZE_TABLES, CHECK_REPORT_DDL
 from stratabase.session import scratch_path, spread
-from stratabase.sources.catalog import Warehouse, now
+from stratabase.sources.catalog import Warehouse, full_refresh, now
 from stratabase.sources.tables import read_sources
 
 # As-of date of the CRM and ERP extracts: order dates run to the end of 2025.
 EXTRACT_AS_OF = dt.date(2026, 1, 1)
 AS_OF_CONF = "stratabase.asOf"
 
-_STARS: dict[tuple, Star] = {}
+_STARS: dict[tuple, StoredStar] = {}
 
 
 def as_of(spark: SparkSession) -> dt.date:
@@ -44,30 +45,64 @@ def silver_tables(spark: SparkSession, source_dir: str,
     return silver.build_silver(sources(spark, source_dir), as_of(spark), loaded_at)
 
 
-def _version(raw: dict[str, DataFrame]) -> tuple:
-    """Number of rows and time of the last change of every source table, read from file metadata."""
-    return tuple(tuple(df.agg(F.count("*"), F.max("_metadata.file_modification_time")).first()) for df in raw.values())
+def _version(spark: SparkSession, source_dir: str) -> tuple:
+    """Number, size and last change of the source files, from their listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{source_dir.rstrip('/')}/{t}.parquet" for t in BRONZE_TABLES])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
-def _stored(df: DataFrame, name: str, like: DataFrame | None = None) -> DataFrame:
-    """``df`` as a Parquet table in the shared folder, which reports can scan by column."""
-    path = scratch_path(df.sparkSession, name)
+def _stored(df: DataFrame, path: str, like: DataFrame | None = None) -> DataFrame:
+    """``df`` as a Parquet table at ``path``, which reports can scan by column."""
     (df if like is None else spread(df, like=like)).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def star(spark: SparkSession, source_dir: str) -> Star:
+class StoredSilver(dict):
+    """The silver tables of one source folder; the three larger ones are stored when they are first asked for."""
+
+    def __init__(self, raw: dict[str, DataFrame], date: dt.date):
+        super().__init__()
+        self.raw, self.built = raw, silver.build_silver(raw, date)
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = self.built[name]
+        if name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
+            table = _stored(table, scratch_path(table.sparkSession, name), like=self.raw[name])
+        self[name] = table
+        return table
+
+
+class StoredStar:
+    """Silver tables and gold star of one source folder, as ``gold.Star`` has them, built when first asked for.
+
+    The three gold tables belong together: they are stored in one run of a
+    warehouse of their own and published as one.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark, self.silver = spark, StoredSilver(sources(spark, source_dir), as_of(spark))
+
+    @cached_property
+    def gold(self) -> dict[str, DataFrame]:
+        wh = Warehouse(self.spark, scratch_path(self.spark, "star"))
+        tables = {name: self.silver[name] for name in BRONZE_TABLES}
+        built = build_star(tables)
+        out = {name: _stored(df, wh.table_path("gold", name), self.silver.raw["crm_sales_details"] if name == "fact_sales" else None)
+               for name, df in built.gold().items()}
+        wh.publish({"gold": out})
+        return out
+
+    dim_customers = property(lambda self: self.gold["dim_customers"])
+    dim_products = property(lambda self: self.gold["dim_products"])
+    fact_sales = property(lambda self: self.gold["fact_sales"])
+
+
+def star(spark: SparkSession, source_dir: str) -> StoredStar:
     """The silver tables and gold star of ``source_dir``, stored once and built anew when a source changes."""
-    raw = {t: spark.read.parquet(f"{source_dir.rstrip('/')}/{t}.parquet") for t in BRONZE_TABLES}
-    key = (spark.sparkContext.applicationId, source_dir, as_of(spark), _version(raw))
+    key = (spark.sparkContext.applicationId, source_dir, as_of(spark), _version(spark, source_dir))
     if key not in _STARS:
-        raw = sources(spark, source_dir)
-        tables = silver.build_silver(raw, as_of(spark))
-        for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
-            tables[name] = _stored(tables[name], name, like=raw[name])
-        built = build_star(tables)
-        _STARS[key] = Star(tables, _stored(built.dim_customers, "dim-customers"), _stored(built.dim_products, "dim-products"),
-                           _stored(built.fact_sales, "fact-sales", like=raw["crm_sales_details"]))
+        _STARS[key] = StoredStar(spark, source_dir)
     return _STARS[key]
 
 
@@ -105,10 +140,20 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipelines.load_silver(spark, wh, as_of(spark), now(), bronze=sources(spark, source_dir))
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a new warehouse from the given tables and list every column of its fifteen tables."""
+    return pipelines.warehouse_catalog(spark, Warehouse(spark, scratch_path(spark, "warehouse")), sources(spark, source_dir), as_of(spark))
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_history(sources(spark, source_dir)["crm_cust_info"])
 
 
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = silver_tables(spark, source_dir)
+    return identities.customer_identities(tables["crm_cust_info"], tables["erp_cust_az12"], tables["erp_loc_a101"])
+
+
 def customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_changes(sources(spark, source_dir)["crm_cust_info"])
 
@@ -144,18 +189,26 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- checks
 
 
+def _report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Write a check report as the table ``checks.<name>`` and return it."""
+    wh = Warehouse(spark, scratch_path(spark, "checks"))
+    full_refresh(report.coalesce(1), wh.table_path("checks", name))
+    wh.define("checks", {name: CHECK_REPORT_DDL})
+    return spark.table(f"checks.{name}")
+
+
 def check_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_bronze(sources(spark, source_dir), star(spark, source_dir).silver,
-                               as_of(spark))
+    return _report(spark, "check_bronze", checks.check_bronze(
+        sources(spark, source_dir), star(spark, source_dir).silver, as_of(spark)))
 
 
 def check_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.check_silver(star(spark, source_dir).silver, as_of(spark))
+    return _report(spark, "check_silver", checks.check_silver(star(spark, source_dir).silver, as_of(spark)))
 
 
 def check_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star(spark, source_dir)
-    return checks.check_gold(s.silver, s.fact_sales)
+    return _report(spark, "check_gold", checks.check_gold(s.silver, s.fact_sales))
 
 
 def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,19 +74,21 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_key(rows, [F.col(c).asc_nulls_first() for c in PRODUCT_ORDER], "product_key")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales lines with product and customer surrogate keys; misses keep a NULL key.
+def keyed_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales lines with the ``product_key`` and ``customer_key`` of their business keys; misses keep a NULL key.
 
-    Sales join the current product version whatever the order date. A business
-    key repeated in a dimension multiplies the line, as a left join does.
+    A business key repeated in a dimension multiplies the line, as a left join does.
     """
     lines = sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
         "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
     with_product = lookup_keys(lines, products, "sls_prd_key", "product_number", "product_key")
-    with_customer = lookup_keys(with_product, customers, "sls_cust_id", "customer_id",
-                                "customer_key", hot_from=lines)
-    return with_customer.select(
+    return lookup_keys(with_product, customers, "sls_cust_id", "customer_id", "customer_key", hot_from=lines)
+
+
+def fact_columns(keyed: DataFrame) -> DataFrame:
+    """The fact's columns from sales lines that have their keys."""
+    return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
         F.col("sls_order_dt").alias("order_date"),
@@ -97,6 +99,11 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_price").alias("price"))
 
 
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The sales fact. Lines join the current product version whatever the order date."""
+    return fact_columns(keyed_sales(sales, products, customers))
+
+
 @dataclass
 class Star:
     """Silver tables and the gold star built from them in one refresh."""

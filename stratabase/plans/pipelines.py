@@ -10,7 +10,9 @@ the previous refresh until the new one is complete.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +35,12 @@ GOLD_TABLES = tuple(GOLD_DDL)
 CHECK_TABLES = ("check_bronze", "check_silver", "check_gold")
 
 
-def load_bronze(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str]) -> DataFrame:
+def load_bronze(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str], define: bool = True) -> DataFrame:
     """Load each extract (``sources`` maps table name to CSV path) into its bronze table.
 
-    A malformed line fails the load. Returns (table_name, rows_loaded).
+    A malformed line fails the load. After the last table, all six are declared
+    in the catalog as ``bronze.<table>``, unless ``define`` is false. Returns
+    (table_name, rows_loaded).
     """
     loaded = []
     for table in BRONZE_TABLES:
@@ -46,6 +50,8 @@ def load_bronze(spark: SparkSession, wh: Warehouse, sources: Mapping[str, str])
             return n, n
         loaded.append((table, wh.step("bronze", table, work)))
     wh.flush_log()
+    if define:
+        wh.define("bronze", BRONZE_DDL)
     return spark.createDataFrame(loaded, "table_name STRING, rows_loaded BIGINT")
 
 
@@ -56,10 +62,12 @@ def read_layer(wh: Warehouse, layer: str, ddl: Mapping[str, str],
 
 def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date,
                 loaded_at: dt.datetime | None = None,
-                bronze: Mapping[str, DataFrame] | None = None) -> DataFrame:
+                bronze: Mapping[str, DataFrame] | None = None, define: bool = True) -> DataFrame:
     """Refresh the six silver tables from bronze with one load timestamp.
 
-    Returns (table_name, rows_read, rows_written).
+    After the last one, all six are declared in the catalog as
+    ``silver.<table>``, unless ``define`` is false. Returns (table_name,
+    rows_read, rows_written).
     """
     stamp = loaded_at or now()
     sources = dict(bronze) if bronze is not None else read_layer(wh, "bronze", BRONZE_DDL)
@@ -75,11 +83,16 @@ def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date,
         written = wh.step("silver", table, work)
         out.append((table, counts["read"], written))
     wh.flush_log()
+    if define:
+        wh.define("silver", SILVER_DDL)
     return spark.createDataFrame(out, "table_name STRING, rows_read BIGINT, rows_written BIGINT")
 
 
-def publish_gold(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
-    """Write both dimensions, then build the fact from the stored dimension keys."""
+def build_gold(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    """Write both dimensions from this run's silver tables, then the fact from the stored dimension keys.
+
+    Readers don't see the result before the run is published.
+    """
     stored = read_layer(wh, "silver", SILVER_DDL)
     counts = {}
     customers = gold.dim_customers(stored["crm_cust_info"], stored["erp_cust_az12"],
@@ -97,6 +110,62 @@ def publish_gold(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
     return counts
 
 
+@dataclass
+class StarRefresh:
+    """Outcome of one audited refresh: rows of the new tables, and whether readers see them now."""
+
+    run_id: str
+    rows: dict[str, int]
+    published: bool
+
+
+def audited_star_publish(spark: SparkSession, wh: Warehouse, most_unresolved: float = 0.1) -> StarRefresh:
+    """Build a new star from this run's silver tables and publish it only if it passes the audit.
+
+    The fact must have rows, and at most ``most_unresolved`` of them may lack a
+    product or customer key. All three tables switch in one step; if the audit
+    or any write fails, readers keep the star they had.
+    """
+    rows = build_gold(spark, wh)
+    missing = F.count_if(F.col("product_key").isNull() | F.col("customer_key").isNull())
+    unresolved = wh.read("gold", "fact_sales").agg(missing).first()[0]
+    passed = 0 < rows["fact_sales"] and unresolved <= most_unresolved * rows["fact_sales"]
+    if passed:
+        wh.publish({"gold": GOLD_TABLES})
+    return StarRefresh(wh.run_id, rows, passed)
+
+
+def catalog_columns(spark: SparkSession, layers: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Every column of the named catalog tables with its type, the table's rows and how many of them fill it.
+
+    One aggregate over each table's own types; an empty table has zeros.
+    """
+    profiles = []
+    for layer, names in layers.items():
+        for name in names:
+            table = spark.table(f"{layer}.{name}")
+            counts = table.agg(F.count(F.lit(1)).alias("row_count"), F.array(*[F.count(f"`{c}`") for c in table.columns]).alias("filled"))
+            columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("position"),
+                                         F.lit(f.dataType.simpleString()).alias("data_type"), F.col("filled")[i - 1].alias("filled_count"))
+                                for i, f in enumerate(table.schema, 1)])
+            profiles.append(counts.select("row_count", F.explode(columns).alias("c")).select(
+                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "c.column_name", "c.position", "c.data_type",
+                "row_count", "c.filled_count"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def warehouse_catalog(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """Declare and fill all tables of the warehouse from ``sources``, and list their columns (see ``catalog_columns``)."""
+    for table, ddl in BRONZE_DDL.items():
+        wh.step("bronze", table, lambda table=table, ddl=ddl: (None, full_refresh(
+            conform(sources[table], ddl), wh.table_path("bronze", table))))
+    wh.define("bronze", BRONZE_DDL)
+    load_silver(spark, wh, as_of)
+    build_gold(spark, wh)
+    wh.publish({"gold": GOLD_TABLES})
+    return catalog_columns(spark, {"bronze": BRONZE_TABLES, "silver": SILVER_DDL, "gold": GOLD_TABLES})
+
+
 def run_checks(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> dict[str, int]:
     """Write the three check reports as tables of this run."""
     bronze = read_layer(wh, "bronze", BRONZE_DDL)
@@ -121,9 +190,9 @@ def warehouse_refresh(spark: SparkSession, root: str, sources: Mapping[str, str]
     Returns (layer, table_name, row_count) for the fifteen published tables.
     """
     wh = Warehouse(spark, root)
-    bronze_counts = load_bronze(spark, wh, sources).collect()
-    silver_counts = load_silver(spark, wh, as_of, loaded_at).collect()
-    gold_counts = publish_gold(spark, wh)
+    bronze_counts = load_bronze(spark, wh, sources, define=False).collect()
+    silver_counts = load_silver(spark, wh, as_of, loaded_at, define=False).collect()
+    gold_counts = build_gold(spark, wh)
     run_checks(spark, wh, as_of)
     wh.publish({"bronze": BRONZE_TABLES, "silver": BRONZE_TABLES, "gold": GOLD_TABLES,
                 "checks": CHECK_TABLES})

@@ -1,13 +1,14 @@
 """Layer namespaces, table writes, publishing and the run log.
 
-A warehouse is a folder. Every load run writes its tables under its own run
-folder, ``<root>/runs/<run_id>/<layer>/<table>``, so a failure part-way never
-touches what readers see. Only after every table of a refresh is written is
-the run appended to the published-runs list (``<root>/published``), and the
-catalog views ``<layer>.<table>`` are pointed at it. Readers therefore see
-either the previous refresh or the new one in full, never an empty or
-half-written table; rerunning writes fresh folders, so nothing is duplicated.
-Failed runs leave their unpublished folder behind for inspection.
+A warehouse is a folder. Every load run writes its tables into folders of its
+own, ``<root>/tables/<layer>/<table>/run_id=<run_id>``, so a failure part-way
+never touches what readers see. Only after every table of a refresh is written
+is the run appended to the list of published runs (``<root>/published``), in a
+single file. The catalog views ``<layer>.<table>`` look up the newest run in
+that list each time they are read, so all of them switch in that one step.
+Readers see either the previous refresh or the new one in full; rerunning
+writes fresh folders, so nothing is duplicated. Failed runs leave their
+unpublished folders behind for inspection.
 """
 
 from __future__ import annotations
@@ -33,18 +34,17 @@ def create_layers(spark: SparkSession, root: str, layers: Iterable[str] = LAYERS
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{root.rstrip('/')}/{layer}'")
 
 
-def define_table(spark: SparkSession, name: str, ddl: str, path: str) -> None:
-    """Drop ``name`` if present and declare it empty with a fixed schema at ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+def _drop(spark: SparkSession, name: str) -> None:
+    """Drop the table or view of that name, if there is one. Files stay where they are."""
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} {name}")
 
 
-def publish_view(spark: SparkSession, name: str, source: str | DataFrame) -> None:
-    """Name a stored table (by path) or a DataFrame so that others can query it."""
-    if isinstance(source, DataFrame):
-        source.createOrReplaceTempView(name.replace(".", "_"))
-        return
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{source}`")
+def define_table(spark: SparkSession, name: str, ddl: str, path: str) -> None:
+    """Declare ``name`` with a fixed schema over the files at ``path``, in place of any older definition."""
+    _drop(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
 
 
 def audit_column(df: DataFrame, loaded_at: dt.datetime, name: str = "dwh_create_date") -> DataFrame:
@@ -77,13 +77,26 @@ def now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
 
+def read_journal(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A table to which finished work is appended; it is empty before anything was."""
+    try:
+        return spark.read.schema(struct(ddl)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], struct(ddl))
+
+
+PUBLISHED_DDL = "run_id STRING, published_at TIMESTAMP_NTZ"
+
+
 @dataclass
 class Warehouse:
     """Folder layout and run bookkeeping of one warehouse."""
 
     spark: SparkSession
     root: str
-    run_id: str = field(default_factory=lambda: dt.datetime.now().strftime("%Y%m%dT%H%M%S")
+    run_id: str = field(default_factory=lambda: "run-" + dt.datetime.now().strftime("%Y%m%dT%H%M%S")
                         + "-" + uuid.uuid4().hex[:8])
     log_rows: list[dict] = field(default_factory=list)
     _unwritten: list[dict] = field(default_factory=list)
@@ -92,7 +105,7 @@ class Warehouse:
         self.root = self.root.rstrip("/")
 
     def table_path(self, layer: str, table: str, run_id: str | None = None) -> str:
-        return f"{self.root}/runs/{run_id or self.run_id}/{layer}/{table}"
+        return f"{self.root}/tables/{layer}/{table}/run_id={run_id or self.run_id}"
 
     @property
     def run_log_path(self) -> str:
@@ -145,27 +158,46 @@ class Warehouse:
         log = self.spark.read.schema(struct(RUN_LOG_DDL)).parquet(self.run_log_path)
         return log if run_id is None else log.where(F.col("run_id") == run_id)
 
+    def define(self, layer: str, declared: Mapping[str, str]) -> None:
+        """Declare this run's tables of a layer under their names, replacing what older loads declared."""
+        create_layers(self.spark, self.root, [layer])
+        for name, ddl in declared.items():
+            define_table(self.spark, f"{layer}.{name}", ddl, self.table_path(layer, name))
+
     def publish(self, tables: Mapping[str, Iterable[str]]) -> None:
-        """Mark this run's tables as the published ones and point the catalog views at them."""
+        """Make this run the one that all catalog views show, in a single step."""
         row = [(self.run_id, now())]
-        (self.spark.createDataFrame(row, "run_id STRING, published_at TIMESTAMP_NTZ")
+        (self.spark.createDataFrame(row, struct(PUBLISHED_DDL))
          .coalesce(1).write.mode("append").parquet(self.published_path))
-        self.attach(tables, self.run_id)
+        self.attach(tables)
 
-    def attach(self, tables: Mapping[str, Iterable[str]], run_id: str) -> None:
+    def attach(self, tables: Mapping[str, Iterable[str]]) -> None:
+        """Create the views ``<layer>.<table>``, which follow the list of published runs.
+
+        A view's text is the same after every run, so a session needs this only
+        once. A query over several views that must not see a switch in between
+        takes its tables from ``published`` instead.
+        """
         create_layers(self.spark, self.root, tables.keys())
+        newest = f"SELECT max_by(run_id, struct(published_at, run_id)) FROM parquet.`{self.published_path}`"
         for layer, names in tables.items():
             for name in names:
-                publish_view(self.spark, f"{layer}.{name}", self.table_path(layer, name, run_id))
+                columns = ", ".join(f"`{c}`" for c in self.read(layer, name).columns)
+                if self.spark.catalog.tableExists(f"{layer}.{name}"):
+                    if self.spark.catalog.getTable(f"{layer}.{name}").tableType != "VIEW":
+                        _drop(self.spark, f"{layer}.{name}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT {columns} FROM "
+                               f"parquet.`{self.root}/tables/{layer}/{name}` WHERE run_id = ({newest})")
+
+    def published(self, tables: Mapping[str, Iterable[str]]) -> dict[str, DataFrame]:
+        """The named tables as the newest published run left them, all of the same run; empty before the first."""
+        run_id = self.latest_published()
+        return {} if run_id is None else {
+            f"{layer}.{name}": self.read(layer, name, run_id) for layer, names in tables.items() for name in names}
 
     def latest_published(self) -> str | None:
         """Run id of the most recently published refresh, if any."""
-        try:
-            runs = self.spark.read.parquet(self.published_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
+        runs = read_journal(self.spark, self.published_path, PUBLISHED_DDL)
         last = runs.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
         return None if last is None else last["run_id"]
 
