@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratabase.llm.tables import stored
-from stratabase.session import scratch_path
+from stratabase.session import scratch_path, stored
 
 #: Entries are coded as floor(SCALE * x), so that scores are whole numbers and ties are exact.
 SCALE = 256

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratabase.session import scratch_path
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,10 +31,3 @@ def broadcast_if_small(df: DataFrame, size: Column, limit: int = 32 << 20) -> Da
     """
     total = df.agg(F.sum(size)).first()[0] or 0
     return F.broadcast(df) if total <= limit else df
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that later steps don't compute it again."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -40,6 +40,8 @@ class BatchEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.ends_word = np.array([str(self.tokenizer.id_to_token(i)).endswith("</w>")
+                                   for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
 
     def look_up(self, stretches: list[str]) -> list[bytes]:
@@ -48,8 +50,8 @@ class BatchEncoder:
         Only for ASCII is the order of lower-casing and composing characters of no matter, and
         a full stop or comma after a letter is always a token of its own.
         """
-        if len(self.known) > CACHED:
-            self.known.clear()
+        if len(self.known) > CACHED:  # what this text uses again stays
+            self.known = {s: self.known[s] for s in stretches if s in self.known}
         known, new, parts = self.known, {}, []
         for s in stretches:
             if s not in known:
@@ -60,7 +62,15 @@ class BatchEncoder:
                 for w in (word, end):
                     if w not in known:
                         new[w] = None
-        words = list(new)
+        # Plain words go to the library as one text, which is far quicker, and are told apart by their last tokens.
+        plain = [w for w in new if w.isascii() and w.isalpha()]
+        for at in range(0, len(plain), 5000):
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [" ".join(plain[at:at + 5000])], add_special_tokens=False)[0].ids, "<u4")
+            packed, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            for word, start, stop in zip(plain[at:at + 5000], [0, *ends], ends, strict=False):
+                known[word] = packed[start:stop]
+        words = [w for w in new if w not in known]
         for at in range(0, len(words), 5000):
             for word, found in zip(words[at:at + 5000], self.tokenizer.encode_batch_fast(
                     words[at:at + 5000], add_special_tokens=False), strict=True):
