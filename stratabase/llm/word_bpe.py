@@ -29,7 +29,7 @@ from stratabase.llm.tables import table, tokenizer_file
 from stratabase.llm.words import row_ranges
 
 #: Stretches of text whose ids a Python worker remembers. Beyond it, only those of the current batch stay.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Bytes of text encoded at a time.
 STEP = 8 << 20
 #: The vocabulary's split pattern, for lower-case words of printable ASCII characters.
@@ -152,26 +152,34 @@ def codec(path: str) -> WordCodec:
     return WordCodec(path)
 
 
-def _with_column(df: DataFrame, source: str, target: str, kind: T.DataType, convert) -> DataFrame:
-    """Add ``target`` = convert(array of ``source``), about STEP bytes of ``source`` at a time."""
+def _with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], convert) -> DataFrame:
+    """Add columns: convert(array of ``source``) gives their arrays, for about STEP bytes of ``source`` at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, end in row_ranges(batch[source], STEP):
                 rows = batch.slice(at, end - at)
-                kept = [n for n in rows.schema.names if n != target]
-                yield pa.RecordBatch.from_arrays([*(rows[n] for n in kept), convert(rows[source])], [*kept, target])
+                kept = [n for n in rows.schema.names if n not in added]
+                yield pa.RecordBatch.from_arrays([*(rows[n] for n in kept), *convert(rows[source])], [*kept, *added])
 
-    return df.mapInArrow(run, T.StructType([*(f for f in df.schema if f.name != target), T.StructField(target, kind)]))
+    return df.mapInArrow(run, T.StructType([*(f for f in df.schema if f.name not in added),
+                                            *(T.StructField(n, kind) for n, kind in added.items())]))
 
 
-def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(df: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids",
+           decoded_col: str | None = None) -> DataFrame:
     """Add ``ids_col``: the token ids of ``text_col`` as packed little-endian unsigned 32-bit integers.
 
     A null text counts as empty and has no tokens. Strings of special tokens
-    in a text become these tokens. Repeated rows are encoded alike; an
-    existing column named ``ids_col`` is replaced.
+    in a text become these tokens. Repeated rows are encoded alike; existing
+    columns of the new names are replaced. With ``decoded_col``, what the ids
+    decode to is added as well, which needs no second set of Python workers.
     """
-    return _with_column(df, text_col, ids_col, T.BinaryType(), lambda x: codec(vocabulary).encode(x).cast(pa.binary()))
+    def convert(texts: pa.Array) -> list[pa.Array]:
+        ids = codec(vocabulary).encode(texts).cast(pa.binary())
+        return [ids] if decoded_col is None else [ids, codec(vocabulary).decode(ids).cast(pa.string())]
+
+    decoded = {} if decoded_col is None else {decoded_col: T.StringType()}
+    return _with_columns(df, text_col, {ids_col: T.BinaryType()} | decoded, convert)
 
 
 def decode(df: DataFrame, vocabulary: str, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
@@ -179,14 +187,16 @@ def decode(df: DataFrame, vocabulary: str, ids_col: str = "ids", decoded_col: st
 
     Null ids decode to the empty text.
     """
-    return _with_column(df, ids_col, decoded_col, T.StringType(), lambda x: codec(vocabulary).decode(x).cast(pa.string()))
+    return _with_columns(df, ids_col, {decoded_col: T.StringType()},
+                         lambda ids: [codec(vocabulary).decode(ids).cast(pa.string())])
 
 
 def round_trip(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Replace the text by its token count and the digests of its ids and of what they decode to."""
-    encoded = encode(documents, vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
-        *[c for c in encoded.columns if c != "ids"], (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    encoded = encode(documents, vocabulary, decoded_col="decoded").drop("text")
+    return encoded.select(
+        *[c for c in encoded.columns if c not in ("ids", "decoded")],
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
