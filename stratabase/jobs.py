@@ -305,6 +305,11 @@ def silver_date_order_violations(spark: SparkSession, source_dir: str) -> DataFr
 # ---------------------------------------------------------------- reports
 
 
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return reports.layer_reconciliation(sources(spark, source_dir)["crm_sales_details"], s.silver["crm_sales_details"], s.fact_sales)
+
+
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_sales(star(spark, source_dir))
 

@@ -36,9 +36,8 @@ def is_inverted(start: Column | str, end: Column | str) -> Column:
 
 
 def is_invalid_int_date(c: Column | str, lo: int = 19900101, hi: int = 20500101) -> Column:
-    """Integer date that is <= 0, not eight digits, or outside [lo, hi]; NULL is valid."""
-    c = col(c)
-    return (c <= 0) | (c < 10_000_000) | (c > 99_999_999) | (c > hi) | (c < lo)
+    """Integer date outside [lo, hi], as is every number without eight digits; NULL is valid."""
+    return ~col(c).between(lo, hi)
 
 
 def is_out_of_order(first: Column | str, *later: Column | str) -> Column:

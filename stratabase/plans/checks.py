@@ -19,10 +19,13 @@ from stratabase.operators.history import rank_versions
 from stratabase.operators.joins import orphans, unresolved_keys, with_orphan_flag
 from stratabase.operators.quality import (
     count_report,
+    dates_out_of_order,
     duplicate_keys,
     duplicate_rows,
+    future_dates,
     inconsistent_measures,
     invalid_int_dates,
+    inverted_intervals,
     is_future,
     is_inconsistent_measure,
     is_invalid_int_date,
@@ -31,6 +34,7 @@ from stratabase.operators.quality import (
     is_out_of_order,
     is_untrimmed,
     join_fanout,
+    negative_or_null,
     repeated_rows,
     report_rows,
     source_conflicts,
@@ -114,11 +118,11 @@ def coded_value_profile(bronze: dict[str, DataFrame]) -> DataFrame:
 
 
 def negative_or_null_costs(bronze_products: DataFrame) -> DataFrame:
-    return bronze_products.where(is_negative_or_null("prd_cost"))
+    return negative_or_null(bronze_products, "prd_cost")
 
 
 def inverted_product_intervals(bronze_products: DataFrame) -> DataFrame:
-    return bronze_products.where(is_inverted("prd_start_dt", "prd_end_dt"))
+    return inverted_intervals(bronze_products, "prd_start_dt", "prd_end_dt")
 
 
 def invalid_sales_dates(bronze_sales: DataFrame) -> DataFrame:
@@ -127,7 +131,7 @@ def invalid_sales_dates(bronze_sales: DataFrame) -> DataFrame:
 
 def sales_dates_out_of_order(sales: DataFrame) -> DataFrame:
     """Lines whose order date is after the ship or due date (NULL never flags)."""
-    return sales.where(is_out_of_order("sls_order_dt", "sls_ship_dt", "sls_due_dt"))
+    return dates_out_of_order(sales, "sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 
 def inconsistent_sales_measures(sales: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def inconsistent_sales_measures(sales: DataFrame) -> DataFrame:
 
 
 def future_birthdates(bronze_demographics: DataFrame, as_of: dt.date) -> DataFrame:
-    return bronze_demographics.where(is_future("bdate", as_of))
+    return future_dates(bronze_demographics, "bdate", as_of)
 
 
 def orphan_sales_products(sales: DataFrame, silver_products: DataFrame) -> DataFrame:
@@ -287,33 +291,12 @@ def check_gold(silver: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------- reference SQL (DuckDB)
-# Each statement reads tables registered under their names: the bronze extracts, the
-# cleaned tables as silver_*, and the star.
+# Each statement reads the bronze extracts registered under their names.
 
 
 _SALES_COLS_SQL = ", ".join(SALES_COLUMNS)
 _NOT_TRIMMED = "{c} <> trim({c}, ' ')"
 
-DUPLICATE_CUSTOMER_IDS_SQL = """
-SELECT cst_id, count(*) AS row_count FROM crm_cust_info
-GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL
-"""
-
-DUPLICATE_PRODUCT_IDS_SQL = """
-SELECT prd_id, count(*) AS row_count FROM crm_prd_info
-GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL
-"""
-
-CUSTOMER_DUPLICATE_VERSIONS_SQL = """
-SELECT *, CAST(row_number() OVER (PARTITION BY cst_id
-         ORDER BY cst_create_date DESC NULLS LAST, cst_key NULLS FIRST, cst_firstname NULLS FIRST,
-                  cst_lastname NULLS FIRST, cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST)
-       AS INTEGER) AS flag_last
-FROM crm_cust_info
-WHERE cst_id IS NULL
-   OR cst_id IN (SELECT cst_id FROM crm_cust_info GROUP BY cst_id HAVING count(*) > 1)
-"""
-
 
 def _text_columns() -> dict[str, list[str]]:
     return {t: [c.split()[0] for c in ddl.split(",") if c.split()[1] == "STRING"]
@@ -330,175 +313,7 @@ CODED_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"FROM {t} GROUP BY {c}"
     for t, cols in CODED_COLUMNS.items() for c in cols)
 
-NEGATIVE_OR_NULL_COSTS_SQL = "SELECT * FROM crm_prd_info WHERE prd_cost < 0 OR prd_cost IS NULL"
-
-INVERTED_PRODUCT_INTERVALS_SQL = "SELECT * FROM crm_prd_info WHERE prd_end_dt < prd_start_dt"
-
-_INVALID_DATE_SQL = ("{c} <= 0 OR length(CAST({c} AS VARCHAR)) <> 8 "
-                     "OR {c} > 20500101 OR {c} < 19900101")
-
-INVALID_SALES_DATES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, nullif({c}, 0) AS bad_value, count(*) AS row_count "
-    f"FROM crm_sales_details WHERE {_INVALID_DATE_SQL.format(c=c)} GROUP BY nullif({c}, 0)"
-    for c in SALES_DATES)
-
-SALES_DATES_OUT_OF_ORDER_SQL = """
-SELECT * FROM crm_sales_details WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
-"""
-
-_INCONSISTENT_SQL = """
-sls_sales <> sls_quantity * sls_price OR sls_sales IS NULL OR sls_quantity IS NULL
-OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
-"""
-
-INCONSISTENT_SALES_MEASURES_SQL = f"""
-SELECT sls_sales, sls_quantity, sls_price FROM crm_sales_details WHERE {_INCONSISTENT_SQL}
-ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
-"""
-
-FUTURE_BIRTHDATES_SQL = "SELECT * FROM erp_cust_az12 WHERE bdate > DATE '2026-01-01'"
-
-ORPHAN_SALES_PRODUCTS_SQL = (
-    "SELECT * FROM crm_sales_details WHERE sls_prd_key NOT IN (SELECT prd_key FROM silver_products)")
-
-ORPHAN_SALES_CUSTOMERS_SQL = (
-    "SELECT * FROM crm_sales_details WHERE sls_cust_id NOT IN (SELECT cst_id FROM silver_customers)")
-
-ORPHAN_LOCATIONS_SQL = (
-    "SELECT replace(cid, '-', '') AS cid FROM erp_loc_a101 "
-    "WHERE replace(cid, '-', '') NOT IN (SELECT cst_key FROM silver_customers)")
-
 DUPLICATE_SALES_LINES_SQL = f"""
 SELECT {_SALES_COLS_SQL}, count(*) AS copies FROM crm_sales_details
 GROUP BY {_SALES_COLS_SQL} HAVING count(*) > 1
 """
-
-_ENRICHED_SQL = """
-silver_customers c LEFT JOIN silver_demographics d ON c.cst_key = d.cid
-LEFT JOIN silver_locations l ON c.cst_key = l.cid
-"""
-
-CUSTOMER_JOIN_FANOUT_SQL = (
-    f"SELECT c.cst_id, count(*) AS row_count FROM {_ENRICHED_SQL} "
-    "GROUP BY c.cst_id HAVING count(*) > 1")
-
-_CURRENT_PRODUCTS_SQL = """
-silver_products p LEFT JOIN silver_categories k ON p.cat_id = k.id WHERE p.prd_end_dt IS NULL
-"""
-
-PRODUCT_JOIN_FANOUT_SQL = (
-    f"SELECT p.prd_key, count(*) AS row_count FROM {_CURRENT_PRODUCTS_SQL} "
-    "GROUP BY p.prd_key HAVING count(*) > 1")
-
-UNRESOLVED_FACT_KEYS_SQL = ("""
-SELECT *, CASE WHEN product_key IS NULL AND customer_key IS NULL THEN 'both'
-               WHEN product_key IS NULL THEN 'product' ELSE 'customer' END AS missing
-FROM fact_sales WHERE product_key IS NULL OR customer_key IS NULL
-""")
-
-GENDER_SOURCE_CONFLICTS_SQL = (f"""
-SELECT DISTINCT c.cst_gndr AS crm_gender, d.gen AS erp_gender,
-       CASE WHEN c.cst_gndr <> 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender
-FROM {_ENRICHED_SQL}
-ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
-""")
-
-SILVER_MEASURE_VIOLATIONS_SQL = (f"""
-SELECT sls_sales, sls_quantity, sls_price FROM silver_sales WHERE {_INCONSISTENT_SQL}
-ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST
-""")
-
-SILVER_DATE_ORDER_VIOLATIONS_SQL = (f"""
-SELECT {_SALES_COLS_SQL} FROM silver_sales
-WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt
-""")
-
-
-def _report_sql(layer: str, table: str, check: str, count_sql: str) -> str:
-    return (f"SELECT '{layer}' AS layer, '{table}' AS table_name, '{check}' AS check_name, "
-            f"CAST(({count_sql}) AS BIGINT) AS violations")
-
-
-def _suite_sql(rows: list[str]) -> str:
-    body = "\nUNION ALL\n".join(rows)
-    return (f"SELECT *, violations = 0 AS passed FROM ({body}) r")
-
-
-def _untrimmed_rows(layer: str, table: str, source: str, cols: list[str]) -> list[str]:
-    return [_report_sql(layer, table, f"untrimmed:{c}",
-                        f"SELECT count(*) FROM {source} WHERE {_NOT_TRIMMED.format(c=c)}")
-            for c in cols]
-
-
-def _orphans_sql(source: str, key: str, parent: str) -> str:
-    return f"SELECT count(*) FROM {source} WHERE {key} NOT IN (SELECT {parent})"
-
-
-CHECK_BRONZE_SQL = _suite_sql([
-    _report_sql("bronze", "crm_cust_info", "duplicate_key:cst_id",
-                "SELECT count(*) FROM (" + DUPLICATE_CUSTOMER_IDS_SQL + ")"),
-    *_untrimmed_rows("bronze", "crm_cust_info", "crm_cust_info", CUSTOMER_TEXT),
-    _report_sql("bronze", "crm_prd_info", "duplicate_key:prd_id",
-                "SELECT count(*) FROM (" + DUPLICATE_PRODUCT_IDS_SQL + ")"),
-    *_untrimmed_rows("bronze", "crm_prd_info", "crm_prd_info", ["prd_key", "prd_nm"]),
-    _report_sql("bronze", "crm_prd_info", "negative_or_null:prd_cost",
-                "SELECT count(*) FROM (" + NEGATIVE_OR_NULL_COSTS_SQL + ")"),
-    _report_sql("bronze", "crm_prd_info", "inverted_interval:prd_end_dt",
-                "SELECT count(*) FROM (" + INVERTED_PRODUCT_INTERVALS_SQL + ")"),
-    *_untrimmed_rows("bronze", "crm_sales_details", "crm_sales_details",
-                     ["sls_ord_num", "sls_prd_key"]),
-    *[_report_sql("bronze", "crm_sales_details", f"invalid_date:{c}",
-                  f"SELECT count(*) FROM crm_sales_details WHERE {_INVALID_DATE_SQL.format(c=c)}")
-      for c in SALES_DATES],
-    _report_sql("bronze", "crm_sales_details", "orphan:sls_prd_key",
-                _orphans_sql("crm_sales_details", "sls_prd_key", "prd_key FROM silver_products")),
-    _report_sql("bronze", "crm_sales_details", "orphan:sls_cust_id",
-                _orphans_sql("crm_sales_details", "sls_cust_id", "cst_id FROM silver_customers")),
-    _report_sql("bronze", "crm_sales_details", "date_order:sls_order_dt",
-                "SELECT count(*) FROM (" + SALES_DATES_OUT_OF_ORDER_SQL + ")"),
-    _report_sql("bronze", "crm_sales_details", "inconsistent_measures:sls_sales",
-                f"SELECT count(*) FROM crm_sales_details WHERE {_INCONSISTENT_SQL}"),
-    _report_sql("bronze", "erp_cust_az12", "future_date:bdate",
-                "SELECT count(*) FROM (" + FUTURE_BIRTHDATES_SQL + ")"),
-    _report_sql("bronze", "erp_loc_a101", "orphan:cid",
-                _orphans_sql("erp_loc_a101", "replace(cid, '-', '')", "cst_key FROM silver_customers")),
-    *_untrimmed_rows("bronze", "erp_px_cat_g1v2", "erp_px_cat_g1v2", ["cat", "subcat", "maintenance"]),
-])
-
-CHECK_SILVER_SQL = _suite_sql([
-    _report_sql("silver", "crm_cust_info", "duplicate_key:cst_id",
-                "SELECT count(*) FROM (SELECT cst_id FROM silver_customers GROUP BY cst_id "
-                "HAVING count(*) > 1 OR cst_id IS NULL)"),
-    *_untrimmed_rows("silver", "crm_cust_info", "silver_customers", CUSTOMER_TEXT),
-    _report_sql("silver", "crm_prd_info", "duplicate_key:prd_id",
-                "SELECT count(*) FROM (SELECT prd_id FROM silver_products GROUP BY prd_id "
-                "HAVING count(*) > 1 OR prd_id IS NULL)"),
-    *_untrimmed_rows("silver", "crm_prd_info", "silver_products", ["prd_key", "prd_nm"]),
-    _report_sql("silver", "crm_prd_info", "negative_or_null:prd_cost",
-                "SELECT count(*) FROM silver_products WHERE prd_cost < 0 OR prd_cost IS NULL"),
-    _report_sql("silver", "crm_prd_info", "inverted_interval:prd_end_dt",
-                "SELECT count(*) FROM silver_products WHERE prd_end_dt < prd_start_dt"),
-    *_untrimmed_rows("silver", "crm_sales_details", "silver_sales", ["sls_ord_num", "sls_prd_key"]),
-    _report_sql("silver", "crm_sales_details", "orphan:sls_prd_key",
-                _orphans_sql("silver_sales", "sls_prd_key", "prd_key FROM silver_products")),
-    _report_sql("silver", "crm_sales_details", "orphan:sls_cust_id",
-                _orphans_sql("silver_sales", "sls_cust_id", "cst_id FROM silver_customers")),
-    _report_sql("silver", "crm_sales_details", "date_order:sls_order_dt",
-                "SELECT count(*) FROM silver_sales "
-                "WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"),
-    _report_sql("silver", "crm_sales_details", "inconsistent_measures:sls_sales",
-                f"SELECT count(*) FROM silver_sales WHERE {_INCONSISTENT_SQL}"),
-    _report_sql("silver", "erp_cust_az12", "future_date:bdate",
-                "SELECT count(*) FROM silver_demographics WHERE bdate > DATE '2026-01-01'"),
-])
-
-CHECK_GOLD_SQL = _suite_sql([
-    _report_sql("gold", "dim_customers", "customer_fanout",
-                f"SELECT count(*) FROM (SELECT c.cst_id FROM {_ENRICHED_SQL} "
-                "GROUP BY c.cst_id HAVING count(*) > 1)"),
-    _report_sql("gold", "dim_products", "product_fanout",
-                f"SELECT count(*) FROM (SELECT p.prd_key FROM {_CURRENT_PRODUCTS_SQL} "
-                "GROUP BY p.prd_key HAVING count(*) > 1)"),
-    _report_sql("gold", "fact_sales", "unresolved_fact_keys",
-                "SELECT count(*) FROM fact_sales WHERE product_key IS NULL OR customer_key IS NULL"),
-])

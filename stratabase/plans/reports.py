@@ -13,11 +13,12 @@ without partition keys.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratabase.functions.cleanse import key_tail, month_start
+from stratabase.functions.cleanse import key_tail, month_start, parse_int_date
 from stratabase.operators.history import next_in_order
 from stratabase.operators.joins import keyed_join
 from stratabase.operators.sequence import dense_sequence
@@ -50,6 +51,23 @@ def _with_dim(pre: DataFrame, dim: DataFrame, key: str, cols: list[str]) -> Data
 # ------------------------------------------------------------------ monthly
 
 
+def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Order lines and amounts per month in each layer, so that what cleaning and repeated dimension entries changed shows.
+
+    Lines without a valid order date form the NULL month. All three tables are
+    added up in one aggregate.
+    """
+    stages = {"source": (bronze_sales, parse_int_date("sls_order_dt"), "sls_sales"),
+              "cleaned": (silver_sales, F.col("sls_order_dt"), "sls_sales"), "fact": (fact, F.col("order_date"), "sales_amount")}
+    lines = reduce(DataFrame.union, [df.select(F.trunc(date, "month").alias("month"), F.lit(name).alias("stage"),
+                                               F.col(amount).cast("long").alias("amount"))
+                                     for name, (df, date, amount) in stages.items()])
+    of = {name: F.col("stage") == name for name in stages}
+    return lines.groupBy("month").agg(
+        *[F.count_if(of[name]).alias(f"{name}_lines") for name in stages],
+        *[F.coalesce(F.sum(F.when(of[name], F.col("amount"))), F.lit(0).cast("long")).alias(f"{name}_amount") for name in stages])
+
+
 def monthly_sales(star: Star) -> DataFrame:
     """Orders, lines, units and revenue per order month."""
     return (_dated(star.fact_sales).groupBy(month_start("order_date").alias("month"))
