@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="CSV extracts to bronze, silver, gold and checks")
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--extracts", required=True)
-    refresh.add_argument("--as-of", default=jobs.EXTRACT_AS_OF.isoformat())
+    refresh.add_argument("--as-of", default=dt.date.today().isoformat(), help="date of the extracts; today unless given")
     run = sub.add_parser("run", help="one report or check over stored extracts")
     run.add_argument("name", choices=RUNNABLE)
     run.add_argument("--sources", required=True)
