@@ -114,7 +114,8 @@ def fit(sample: pd.DataFrame) -> ToxicityModel:
     if not n or not 0 < toxic.sum() < n:
         share = np.clip(toxic.mean() if n else 0.0, 1e-3, 1 - 1e-3)
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
-    owner, token = tokens(pa.array(sample.text))
+    parts = [(at, *tokens(pa.array(sample.text[at:at + 500]))) for at in range(0, n, 500)]  # a part's repeats go before the next is split
+    owner, token = np.concatenate([at + o for at, o, _ in parts]), np.concatenate([t for *_, t in parts])
     known, place = np.unique(token, return_inverse=True)
     inside, overall = np.bincount(place, toxic[owner]), np.bincount(place)
     # How surely a token is commoner in toxic texts: difference of rates over its standard error.
