@@ -103,12 +103,16 @@ def approx_column_profile(bronze: dict[str, DataFrame], rsd: float = 0.01) -> Da
     triples = union_all([
         df.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(c).cast("string").alias("value"))
+                     F.col(c).cast("string").alias("value"), F.lit(True).alias("is_row"))
             for c in df.columns])).alias("p")).select("p.*")
         for table, df in bronze.items()])
-    return triples.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
+    # One entry for each column that is not a row, so that columns of empty tables are listed too.
+    spark = next(iter(bronze.values())).sparkSession
+    listed = spark.createDataFrame([(table, c, None, False) for table, df in bronze.items() for c in df.columns],
+                                   triples.schema)
+    return triples.union(listed).groupBy("table_name", "column_name").agg(
+        F.count_if("is_row").alias("row_count"),
+        F.count_if(F.col("is_row") & F.col("value").isNull()).alias("null_count"),
         F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
 
 

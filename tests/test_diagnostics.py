@@ -101,3 +101,11 @@ def test_layer_reconciliation(spark):
         (D(2020, 1, 31), 5), (D(2020, 1, 31), 5), (D(2020, 1, 1), 4), (None, 7), (None, None)]])
     assert values(reports.layer_reconciliation(source, cleaned, fact)) == sorted(
         [(D(2020, 1, 1), 2, 2, 3, 5, 9, 14), (None, 2, 2, 2, 7, 7, 7)], key=str)
+
+
+def test_column_profile_lists_empty_tables(spark):
+    tables = {"crm_prd_info": table(spark, BRONZE_DDL["crm_prd_info"]),
+              "erp_loc_a101": table(spark, BRONZE_DDL["erp_loc_a101"], {"cid": "a"}, {"cid": "b", "cntry": ""}, {"cid": "a"})}
+    assert values(checks.approx_column_profile(tables)) == sorted(
+        [("crm_prd_info", c, 0, 0, 0) for c in tables["crm_prd_info"].columns]
+        + [("erp_loc_a101", "cid", 3, 0, 2), ("erp_loc_a101", "cntry", 3, 2, 1)], key=str)
