@@ -8,6 +8,7 @@ tabs and other white space are kept.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Mapping
 
@@ -140,3 +141,9 @@ def prefer_source(master: ColumnLike, fallback: ColumnLike, unknown: str = UNKNO
 def month_start(c: ColumnLike) -> Column:
     """First day of the date's month."""
     return F.trunc(col(c), "month")
+
+
+def months_before(day: dt.date, months: int) -> dt.date:
+    """The same day that many months earlier, or the last day of a shorter month."""
+    year, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))

@@ -16,8 +16,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratabase.functions.cleanse import months_before
 from stratabase.operators.rows import preview_repair
-from stratabase.plans import checks, identities, pipelines, reports, silver
+from stratabase.plans import checks, erasure, identities, pipelines, repurchase, reports, silver
 from stratabase.plans.gold import build_star
 from stratabase.schemas import BRONZE_TABLES, CHECK_REPORT_DDL
 from stratabase.session import scratch_path, spread
@@ -154,6 +155,15 @@ def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     return identities.customer_identities(tables["crm_cust_info"], tables["erp_cust_az12"], tables["erp_loc_a101"])
 
 
+def erase_inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a new warehouse from the given tables, then erase the customers inactive for five years from it."""
+    root = scratch_path(spark, "warehouse")
+    loaded = Warehouse(spark, root)
+    pipelines.store_bronze(loaded, sources(spark, source_dir))
+    pipelines.refine_and_publish(spark, loaded, as_of(spark))
+    return erasure.erase_inactive_customers(spark, Warehouse(spark, root), as_of(spark))
+
+
 def customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.customer_changes(sources(spark, source_dir)["crm_cust_info"])
 
@@ -403,6 +413,13 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.repeat_purchase_rate(star(spark, source_dir))
 
 
+def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of each past buyer to order in the last half-year before the as-of date, learned from the time before."""
+    tables = star(spark, source_dir).silver
+    return repurchase.repurchase_scores(tables["crm_sales_details"], tables["crm_cust_info"],
+                                        months_before(as_of(spark), 6))
+
+
 def customer_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_pareto(star(spark, source_dir))
 

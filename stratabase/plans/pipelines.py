@@ -60,6 +60,14 @@ def read_layer(wh: Warehouse, layer: str, ddl: Mapping[str, str],
     return {t: conform(wh.read(layer, t, run_id), d) for t, d in ddl.items()}
 
 
+def store_bronze(wh: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Write the given rows as this run's bronze tables."""
+    for table, ddl in BRONZE_DDL.items():
+        wh.step("bronze", table, lambda table=table, ddl=ddl: (None, full_refresh(
+            conform(tables[table], ddl), wh.table_path("bronze", table))))
+    wh.flush_log()
+
+
 def load_silver(spark: SparkSession, wh: Warehouse, as_of: dt.date,
                 loaded_at: dt.datetime | None = None,
                 bronze: Mapping[str, DataFrame] | None = None, define: bool = True) -> DataFrame:
@@ -156,9 +164,7 @@ def catalog_columns(spark: SparkSession, layers: Mapping[str, Iterable[str]]) ->
 
 def warehouse_catalog(spark: SparkSession, wh: Warehouse, sources: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     """Declare and fill all tables of the warehouse from ``sources``, and list their columns (see ``catalog_columns``)."""
-    for table, ddl in BRONZE_DDL.items():
-        wh.step("bronze", table, lambda table=table, ddl=ddl: (None, full_refresh(
-            conform(sources[table], ddl), wh.table_path("bronze", table))))
+    store_bronze(wh, sources)
     wh.define("bronze", BRONZE_DDL)
     load_silver(spark, wh, as_of)
     build_gold(spark, wh)
@@ -183,22 +189,31 @@ def run_checks(spark: SparkSession, wh: Warehouse, as_of: dt.date) -> dict[str,
     return written
 
 
-def warehouse_refresh(spark: SparkSession, root: str, sources: Mapping[str, str],
-                      as_of: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Full reload: CSV to bronze, silver, gold, the three check suites, then publish.
+def refine_and_publish(spark: SparkSession, wh: Warehouse, as_of: dt.date,
+                       loaded_at: dt.datetime | None = None) -> list[tuple[str, str, int]]:
+    """Build silver, gold and the check reports from this run's bronze tables, then publish the whole run.
 
-    Returns (layer, table_name, row_count) for the fifteen published tables.
+    Returns (layer, table name, rows) of the silver and gold tables.
     """
-    wh = Warehouse(spark, root)
-    bronze_counts = load_bronze(spark, wh, sources, define=False).collect()
     silver_counts = load_silver(spark, wh, as_of, loaded_at, define=False).collect()
     gold_counts = build_gold(spark, wh)
     run_checks(spark, wh, as_of)
     wh.publish({"bronze": BRONZE_TABLES, "silver": BRONZE_TABLES, "gold": GOLD_TABLES,
                 "checks": CHECK_TABLES})
-    rows = ([("bronze", r["table_name"], r["rows_loaded"]) for r in bronze_counts]
-            + [("silver", r["table_name"], r["rows_written"]) for r in silver_counts]
+    return ([("silver", r["table_name"], r["rows_written"]) for r in silver_counts]
             + [("gold", t, n) for t, n in gold_counts.items()])
+
+
+def warehouse_refresh(spark: SparkSession, root: str, sources: Mapping[str, str],
+                      as_of: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Full reload: CSV to bronze, silver, gold, the three check suites, then publish.
+
+    Returns (layer, table_name, row_count) for the fifteen published tables.
+    """
+    wh = Warehouse(spark, root)
+    bronze_counts = load_bronze(spark, wh, sources, define=False).collect()
+    rows = [("bronze", r["table_name"], r["rows_loaded"]) for r in bronze_counts]
+    rows += refine_and_publish(spark, wh, as_of, loaded_at)
     return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
 
 

@@ -201,5 +201,13 @@ class Warehouse:
         last = runs.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
         return None if last is None else last["run_id"]
 
+    def superseded_runs(self) -> list[str]:
+        """Run ids of all logged runs but the newest published one.
+
+        Their tables are no longer shown but still exist, with everything that later runs left out.
+        """
+        latest = self.latest_published()
+        return sorted(r.run_id for r in self.run_log().select("run_id").distinct().collect() if r.run_id != latest)
+
     def read(self, layer: str, table: str, run_id: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.table_path(layer, table, run_id))
