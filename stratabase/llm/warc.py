@@ -5,9 +5,10 @@ segments: a first record and continuation records that name its id. The reader
 groups segments by the id of their origin, orders them by number, verifies the
 total length, and decodes the chunks.
 
-Records are separated by a blank line and the version line of the next record.
-The writer places chunk borders so that the version line never occurs inside a
-record; archives can therefore be read in splits, by any number of tasks.
+Any archive of version 1.0 or 1.1 can be read, compressed or not. Files are cut
+at version lines, and pieces are joined again as long as a record's stated length asks for more: pages may contain such
+lines themselves. One task reads a compressed archive from start to end, holding
+a record at a time.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,23 +25,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratabase.llm.tables import table
-from stratabase.session import scratch_path
+from stratabase.operators.joins import keyed_join
+from stratabase.session import scratch_path, stored
 
 VERSION, END = b"WARC/1.1\r\n", "\r\n\r\n"
-SEPARATOR = END + VERSION.decode()
+#: Where files are cut: the start of a version line, up to its last digit. No part of it repeats its
+#: beginning; the text reader can overlook a separator that does.
+BORDER = "\nWARC/1."
 #: Payload bytes in a chunk, and block bytes in a segment.
 CHUNK, SEGMENT = 8 << 10, 16 << 10
 
-_PARTS = "record string, number int, total long, type string, page_id long, refers_to long, digest string, block binary"
+#: Records that hold a page. The others describe the crawl.
+PAGE_TYPES = ("response", "revisit", "resource", "conversion")
+
+_SEGMENTS = "record string, number int, total long, type string, page_id long, refers_to long, digest string, url string, block binary, cut string"
 _PAGES = ("page_id long, payload binary, payload_bytes long, payload_digest string, record_type string, "
-          "refers_to long, problem string")
+          "refers_to long, url string, problem string")
+_ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
 
 
 def frame(payload: bytes) -> bytes:
-    """Chunked transfer framing, with a border inside every version line of the payload."""
-    inner = (m.start() + 4 for m in re.finditer(re.escape(VERSION.strip()), payload))
-    borders = sorted({*range(0, len(payload), CHUNK), *inner, len(payload)})
-    chunks = [b"%x\r\n%s\r\n" % (end - at, payload[at:end]) for at, end in zip(borders, borders[1:])]
+    """Chunked transfer framing."""
+    chunks = [b"%x\r\n%s\r\n" % (len(part), part) for part in (payload[at:at + CHUNK] for at in range(0, len(payload), CHUNK))]
     return b"".join(chunks) + b"0\r\n\r\n"
 
 
@@ -116,79 +122,165 @@ def write_archives(pages: DataFrame, path: str, shared_from: int = 1000, id_col:
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split records into the header fields that the reader needs and the block."""
-    names = [part.split()[0] for part in _PARTS.split(", ")]
-    for batch in batches:
-        rows = []
-        for value in batch.column(0):
-            head, _, block = value.as_py().removeprefix(VERSION).partition(b"\r\n\r\n")
-            fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n"))}
-            number = lambda key: int(fields[key]) if key in fields else None
-            rows.append((fields.get("warc-segment-origin-id", fields.get("warc-record-id")), number("warc-segment-number"),
-                         number("warc-segment-total-length"), fields.get("warc-type"), number("page-id"),
-                         number("refers-to-page-id"), fields.get("warc-payload-digest"),
-                         block[:int(fields.get("content-length", 0))]))
-        columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-        kinds = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-
-def _page(total: int | None, numbers: list, kind: str, page_id: int | None, refers_to: int | None, digest: str | None,
-          blocks: list[bytes]) -> tuple:
-    """Reassemble one record from its ordered segments."""
-    block, payload, problem = b"".join(blocks), None, None
+def _batches(rows: Iterable[tuple], ddl: str) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of a few megabytes."""
+    names, kinds = zip(*(part.split() for part in ddl.split(", ")), strict=True)
+
+    def batch(held: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*held, strict=True) if held else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, _ARROW[k]) for c, k in zip(columns, kinds, strict=True)], list(names))
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 200 + sum(len(v) for v in row if isinstance(v, bytes))
+        if size > 8 << 20:
+            yield batch(held)
+            held, size = [], 0
+    yield batch(held)
+
+
+def split_records(pieces: Iterable[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
+    """Header fields, block and damage of each record, from (file, piece) in the order of the files.
+
+    A piece is what lies between two borders. Where a block is shorter than
+    its record says, the border was part of it.
+    """
+    border, source, fields, start, parts, missing = BORDER.encode(), None, {}, 0, [], 0
+    for file, piece in pieces:
+        if missing > 0 and file == source:
+            parts += [border, piece]
+            missing -= len(border) + len(piece)
+        else:
+            if missing > 0:
+                yield fields, b"".join(parts)[start:], "the record is cut short"
+                missing = 0
+            if not piece.strip():
+                continue
+            head = (piece + b"\n").partition(b"\r\n\r\n")[0]
+            lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))
+            fields = {key.strip().lower(): value.strip() for key, _, value in lines}
+            start, length = len(head) + 4, fields.get("content-length", "")
+            if not length.isdecimal() or "warc-type" not in fields:
+                yield fields, piece[start:], "the record's header is damaged"
+                continue
+            # If the block starts with a version line, the border took the end of the empty line before it.
+            source, parts, missing = file, [piece], start + int(length) - len(piece)
+        if missing <= 0:
+            record, end = b"".join(parts), start + int(fields["content-length"])
+            yield fields, record[start:end], "the record is longer than it says" if record[end:].strip() else None
+    if missing > 0:
+        yield fields, b"".join(parts)[start:], "the record is cut short"
+
+
+def _described(fields: dict[str, str]) -> tuple:
+    """Type, page id, id of the page it repeats, payload digest and address of a record."""
+    number = lambda key: int(fields[key]) if fields.get(key, "").isdecimal() or fields.get(key, "").startswith("-") else None
+    return (fields.get("warc-type"), number("page-id"), number("refers-to-page-id"), fields.get("warc-payload-digest"),
+            fields.get("warc-target-uri"))
+
+
+def sha1_of(digest: str | None) -> str | None:
+    """A stated digest as lower-case hex; null if it is not SHA-1."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    if re.fullmatch("[0-9a-fA-F]{40}", value):
+        return value.lower()
+    return base64.b32decode(value.upper()).hex() if re.fullmatch("[2-7a-zA-Z]{32}", value) else None
+
+
+def _page(kind: str | None, page_id: int | None, refers_to: int | None, digest: str | None, url: str | None, block: bytes,
+          problem: str | None) -> tuple:
+    """The page that a whole record holds."""
     head, _, body = block.partition(b"\r\n\r\n")
-    stated = base64.b32decode(digest.partition(":")[2]).hex() if digest else None
-    if numbers != [None] and (numbers != list(range(1, len(numbers) + 1)) or total != len(block)):
-        problem = "segments are missing"
-    elif kind == "revisit":
+    stated, payload = sha1_of(digest), None
+    if kind == "revisit" and not problem:
         length = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
-        return page_id, None, int(length[1]) if length else None, stated, kind, refers_to, None
-    else:
-        try:
-            payload = unframe(body) if re.search(rb"(?i)\r\ntransfer-encoding: *chunked", head) else body
-        except ValueError:
-            problem = "the chunk framing is broken"
+        return page_id, None, int(length[1]) if length else None, stated, kind, refers_to, url, None
+    if not problem:
+        if kind != "response" or not head.startswith(b"HTTP/"):
+            body = payload = block
+        elif re.search(rb"(?i)\r\ntransfer-encoding: *chunked", head):
+            try:
+                payload = unframe(body)
+            except ValueError:
+                problem = "the chunk framing is broken"
+        else:
+            payload = body
     found = None if payload is None else hashlib.sha1(payload).hexdigest()
-    if found and stated and found != stated:
+    # Some crawlers take the digest before they remove the framing.
+    if found and stated and stated not in (found, hashlib.sha1(body).hexdigest()):
         problem = "the payload doesn't have its digest"
-    return page_id, payload, None if payload is None else len(payload), found, kind, refers_to, problem
+    return page_id, payload, None if payload is None else len(payload), found, kind, refers_to, url, problem
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per response or revisit: page_id, payload, payload_bytes, payload_digest, record_type, refers_to, problem.
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True)
 
-    A revisit has no payload of its own; length and digest are those of the
-    full payload. ``problem`` says what is wrong with a record that can't be
-    restored, and is null for all others.
-    """
-    raw = spark.read.option("lineSep", SEPARATOR).text(path)
-    segment = F.col("value").contains("WARC-Segment-Number:")  # may also match a page's text, which does no harm
-    parse = lambda rows: rows.select(F.col("value").cast("binary")).mapInArrow(_parse, _PARTS)
-    segments = parse(raw.where(segment)).groupBy("record").agg(
-        F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"),
-        *[F.min_by(c, F.coalesce("number", F.lit(1))).alias(c) for c in ("type", "page_id", "refers_to", "digest")])
-    whole = parse(raw.where(~segment)).select("record", "total", F.array(F.struct("number", "block")).alias("parts"),
-                                              "type", "page_id", "refers_to", "digest")
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
-        names = [part.split()[0] for part in _PAGES.split(", ")]
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages of the records that have no segments."""
+    yield from _batches((_page(*_described(fields), block, damage) for fields, block, damage in split_records(_pieces(batches))
+                         if "warc-segment-number" not in fields and fields.get("warc-type", "response") in PAGE_TYPES), _PAGES)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of all others."""
+    def number(fields: dict[str, str], key: str) -> int | None:
+        return int(fields[key]) if fields.get(key, "").isdecimal() else None
+
+    yield from _batches(((fields.get("warc-segment-origin-id", fields.get("warc-record-id")), number(fields, "warc-segment-number"),
+                          number(fields, "warc-segment-total-length"), *_described(fields), block, damage)
+                         for fields, block, damage in split_records(_pieces(batches)) if "warc-segment-number" in fields), _SEGMENTS)
+
+
+def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages from the ordered segments of their records."""
+    def pages() -> Iterator[tuple]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = [_page(total, numbers, kind, page, refers, digest, blocks) for total, numbers, blocks, kind, page, refers, digest
-                        in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+            for at in range(batch.num_rows):
+                total, numbers, blocks, damage, *described = (c[0].as_py() for c in batch.slice(at, 1).columns)
+                whole = numbers == list(range(1, len(numbers) + 1)) and total == sum(map(len, blocks))
+                yield _page(*described, b"".join(blocks), damage or (None if whole else "segments are missing"))
+
+    yield from _batches(pages(), _PAGES)
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """One row per page: page_id, payload, payload_bytes, payload_digest, record_type, refers_to, url, problem.
+
+    Page ids are those that ``write_archives`` notes; archives from elsewhere
+    have none. A revisit has no payload of its own; length and digest are those
+    of the full payload. ``problem`` says what is wrong with a record that
+    can't be restored, and is null for all others; see ``with_lost_responses``
+    for revisits. In an uncompressed archive that several tasks read, a record
+    that holds a border is reported as cut short if two of them share it.
+    """
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("place")
+    pieces = spark.read.option("lineSep", BORDER).text(path).select(place, F.col("value").cast("binary"))
+    described = ("type", "page_id", "refers_to", "digest", "url")
+    segments = pieces.mapInArrow(_segments, _SEGMENTS).groupBy("record").agg(
+        F.max("total").alias("total"), F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("cut").alias("cut"),
+        *[F.min_by(c, "number").alias(c) for c in described])
+    long = segments.select("total", "parts.number", "parts.block", "cut", *described).mapInArrow(_reassembled, _PAGES)
+    return pieces.mapInArrow(_whole, _PAGES).unionByName(long)
+
 
-    return whole.unionByName(segments).where("type IN ('response', 'revisit')").select(
-        "total", F.col("parts.number"), F.col("parts.block"), "type", "page_id", "refers_to", "digest").mapInArrow(assemble, _PAGES)
+def with_lost_responses(pages: DataFrame) -> DataFrame:
+    """``pages``, as read but without payloads, with a problem for each revisit whose payload no intact response holds."""
+    held = pages.where("record_type <> 'revisit' and problem is null").select(F.col("payload_digest").alias("held")).distinct()
+    lost = (F.col("record_type") == "revisit") & F.col("problem").isNull() & F.col("held").isNull()
+    joined = keyed_join(pages.withColumn("wanted", F.when(F.col("record_type") == "revisit", F.col("payload_digest"))),
+                        held, "wanted", "held", "left")
+    return joined.withColumn("problem", F.when(lost, "the response it repeats is missing").otherwise(F.col("problem"))).select(pages.columns)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list what each page's record holds."""
     path = scratch_path(spark, "archives")
     write_archives(table(spark, source_dir, "pages"), path)
-    return read_archives(spark, path).select(
+    return with_lost_responses(stored(read_archives(spark, path).drop("payload"), "archived-pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
