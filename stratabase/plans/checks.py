@@ -205,16 +205,14 @@ def _untrimmed_counts(cols: list[str]) -> dict:
     return {f"untrimmed:{c}": F.count_if(F.coalesce(is_untrimmed(c), F.lit(False))) for c in cols}
 
 
-def _sales_with_orphan_flags(sales: DataFrame, silver: dict[str, DataFrame]) -> DataFrame:
-    """Order lines flagged for unknown product numbers and customer ids (NOT IN rules).
+def _orphan_lines(layer: str, sales: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Report row with the number of order lines whose ``key`` is unknown to ``parent`` (NOT IN rules).
 
-    Both flags ride along with the row-level checks, so a suite scans the
-    sales table once.
+    Lines are counted by key before the keys are looked up, so they are never shuffled.
     """
-    flagged = with_orphan_flag(sales, silver["crm_prd_info"], "sls_prd_key", "prd_key",
-                               "_orphan_product")
-    return with_orphan_flag(flagged, silver["crm_cust_info"], "sls_cust_id", "cst_id",
-                            "_orphan_customer")
+    lines = sales.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+    return report_rows(layer, "crm_sales_details", {f"orphan:{key}": F.sum(F.when(F.col("_orphan"), F.col("_lines")))},
+                       with_orphan_flag(lines, parent, key, parent_key, "_orphan"))
 
 
 def _count_groups(layer: str, table: str, check: str, groups: DataFrame) -> DataFrame:
@@ -238,13 +236,13 @@ def check_bronze(bronze: dict[str, DataFrame], silver: dict[str, DataFrame],
         report_rows(L, "crm_sales_details", {
             **_untrimmed_counts(["sls_ord_num", "sls_prd_key"]),
             **{f"invalid_date:{c}": F.count_if(is_invalid_int_date(c)) for c in SALES_DATES},
-            "orphan:sls_prd_key": F.count_if("_orphan_product"),
-            "orphan:sls_cust_id": F.count_if("_orphan_customer"),
             "date_order:sls_order_dt": F.count_if(
                 is_out_of_order("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
             "inconsistent_measures:sls_sales": F.count_if(
                 is_inconsistent_measure("sls_sales", "sls_quantity", "sls_price")),
-        }, _sales_with_orphan_flags(sales, silver)),
+        }, sales),
+        _orphan_lines(L, sales, "sls_prd_key", silver["crm_prd_info"], "prd_key"),
+        _orphan_lines(L, sales, "sls_cust_id", silver["crm_cust_info"], "cst_id"),
         report_rows(L, "erp_cust_az12", {"future_date:bdate": F.count_if(is_future("bdate", as_of))},
                     bronze["erp_cust_az12"]),
         count_report(L, "erp_loc_a101", "orphan:cid",
@@ -270,13 +268,13 @@ def check_silver(silver: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
         }, prd),
         report_rows(L, "crm_sales_details", {
             **_untrimmed_counts(["sls_ord_num", "sls_prd_key"]),
-            "orphan:sls_prd_key": F.count_if("_orphan_product"),
-            "orphan:sls_cust_id": F.count_if("_orphan_customer"),
             "date_order:sls_order_dt": F.count_if(
                 is_out_of_order("sls_order_dt", "sls_ship_dt", "sls_due_dt")),
             "inconsistent_measures:sls_sales": F.count_if(
                 is_inconsistent_measure("sls_sales", "sls_quantity", "sls_price")),
-        }, _sales_with_orphan_flags(sales, silver)),
+        }, sales),
+        _orphan_lines(L, sales, "sls_prd_key", silver["crm_prd_info"], "prd_key"),
+        _orphan_lines(L, sales, "sls_cust_id", silver["crm_cust_info"], "cst_id"),
         report_rows(L, "erp_cust_az12", {"future_date:bdate": F.count_if(is_future("bdate", as_of))},
                     silver["erp_cust_az12"]),
     ]
