@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratabase.functions.cleanse import col, prefer_source
 from stratabase.operators.joins import enrich, keyed_join
+from stratabase.session import stored
 
 # ---------------------------------------------------------------- predicates
 
@@ -150,8 +151,15 @@ def join_fanout(master: DataFrame, key: str, lookups: Sequence[tuple[DataFrame,
 
 
 def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
-    """Distinct rows that occur more than once, NULLs equal to NULLs, with their copy count."""
-    counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
+    """Distinct rows that occur more than once, NULLs equal to NULLs, with their copy count.
+
+    Rows are first counted by a hash of their values, which takes a fraction of
+    the memory of whole rows. Only rows whose hash repeats are compared in full.
+    """
+    hashed = df.withColumn("_row_hash", F.xxhash64(*df.columns))
+    repeated = stored(duplicate_keys(hashed, ["_row_hash"]).select(F.col("_row_hash").alias("_repeated")), "repeated-hashes")
+    candidates = keyed_join(hashed, repeated, "_row_hash", "_repeated", "left_semi")
+    counts = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
     return counts.where(F.col(count_name) > 1)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from extracts import AS_OF
+from stratabase.operators import quality
 from stratabase.plans import checks, reports
 from stratabase.schemas import BRONZE_DDL, GOLD_DDL, SILVER_DDL, struct
 
@@ -109,3 +110,11 @@ def test_column_profile_lists_empty_tables(spark):
     assert values(checks.approx_column_profile(tables)) == sorted(
         [("crm_prd_info", c, 0, 0, 0) for c in tables["crm_prd_info"].columns]
         + [("erp_loc_a101", "cid", 3, 0, 2), ("erp_loc_a101", "cntry", 3, 2, 1)], key=str)
+
+
+def test_repeated_rows_compare_in_full_only_what_repeats_by_hash(spark):
+    # The first two rows have the same hash, as NULLs don't count in it.
+    rows = spark.createDataFrame([(1, None), (None, 1), (2, None), (2, None), (3, 3)], "a INT, b INT")
+    got = quality.repeated_rows(rows)
+    assert [tuple(r) for r in got.collect()] == [(2, None, 2)]
+    assert "Join LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()
