@@ -7,7 +7,8 @@ the big side is never shuffled. Over the limit the join shuffles, and keys of
 the big side that hold a large share of its rows (one product can carry a tenth
 of all sales) are salted: their rows spread over ``salt_buckets`` sub-keys and
 the matching lookup rows are replicated once per sub-key. Rows without a key
-match nothing and are spread in the same way. The heavy keys are found by a
+match nothing and are spread in the same way. Each task then hashes its part of
+the lookup, the smaller side, so the large side is neither sorted nor spilled. The heavy keys are found by a
 small job on a sample. Only so many keys can hold a thousandth of all rows, so
 their list is always small enough to pass along as literals.
 """
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratabase.session import shuffle_partitions
+from stratabase.session import shuffle_partitions, stored
 
 BROADCAST_ROWS_CONF = "stratabase.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000  # about 50 MB for a two-column lookup
@@ -88,7 +89,7 @@ def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     replicated = right.withColumn("_rsalt", F.explode(
         F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
         .otherwise(F.array(F.lit(0))))).withColumn("_rsalt", F.col("_rsalt").cast("long"))
-    joined = salted_left.join(replicated, cond & (F.col("_salt") == F.col("_rsalt")), how)
+    joined = salted_left.join(replicated.hint("shuffle_hash"), cond & (F.col("_salt") == F.col("_rsalt")), how)
     return joined.drop("_salt", "_rsalt")
 
 
@@ -100,7 +101,8 @@ def enrich(master: DataFrame, lookups: Sequence[tuple[DataFrame, str, str]]) ->
     """
     out = master
     for lookup, master_key, lookup_key in lookups:
-        out = keyed_join(out, lookup, master_key, lookup_key, "left")
+        out = keyed_join(out, lookup, master_key, lookup_key, "left",
+                         hot_from=master if master_key in master.columns else None)
     return out
 
 
@@ -163,7 +165,9 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: Column | str, parent
     is returned when the parent holds a NULL key, and a NULL child key is
     returned only when the parent is empty. Otherwise it is a plain anti join,
     where NULL child keys are always returned. The two flags come from one
-    single-row aggregate; the anti join itself runs through ``keyed_join``.
+    single-row aggregate. Only the distinct keys of both sides are compared; the
+    child's rows are then picked out by the keys found missing, which are few as
+    a rule, so the child itself seldom has to be shuffled.
     """
     key = F.col(child_key) if isinstance(child_key, str) else child_key
     keyed = child.withColumn("_orphan_key", key)
@@ -177,5 +181,9 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: Column | str, parent
             return child
         keyed = keyed.where(F.col("_orphan_key").isNotNull())
     distinct_keys = parent_keys.where(F.col("_parent_key").isNotNull()).distinct()
-    out = keyed_join(keyed, distinct_keys, "_orphan_key", "_parent_key", "left_anti")
+    child_keys = keyed.where(F.col("_orphan_key").isNotNull()).select(F.col("_orphan_key").alias("_missing_key")).distinct()
+    missing = stored(keyed_join(child_keys, distinct_keys, "_missing_key", "_parent_key", "left_anti"), "missing-keys")
+    out = keyed_join(keyed, missing, "_orphan_key", "_missing_key", "left_semi")
+    if not null_aware:
+        out = out.unionByName(keyed.where(F.col("_orphan_key").isNull()))
     return out.drop("_orphan_key")

@@ -174,3 +174,19 @@ def test_orphan_flag_agrees_with_orphan_listing(spark, parent_rows):
     assert flagged.count() == child.count()
     listed = sorted((r.k for r in joins.orphans(child, parent, "k", "p").collect()), key=str)
     assert sorted((r.k for r in flagged.where("orphan").collect()), key=str) == listed
+
+
+def test_large_sides_are_hashed_not_sorted(spark, tiny_broadcast_limit):
+    left = spark.createDataFrame([(1, 1), (2, 2)], "k INT, v INT")
+    right = spark.createDataFrame([(1, "n")], "rk INT, name STRING")
+    plan = joins.keyed_join(left, right, "k", "rk", "left")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_lines_with_few_unknown_keys_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 5)
+    child = spark.range(40).selectExpr("CAST(id % 20 AS INT) AS k", "id AS v")
+    parent = spark.range(18).selectExpr("CAST(id AS INT) AS p")
+    got = joins.orphans(child, parent, "k", "p")
+    assert sorted(r.v for r in got.collect()) == [18, 19, 38, 39]
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
