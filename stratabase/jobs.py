@@ -60,7 +60,10 @@ def _stored(df: DataFrame, path: str, like: DataFrame | None = None) -> DataFram
 
 
 class StoredSilver(dict):
-    """The silver tables of one source folder; the three larger ones are stored when they are first asked for."""
+    """The silver tables of one source folder; those that take a shuffle to build are stored when first asked for.
+
+    Order lines are cleaned row by row, which costs less than storing them.
+    """
 
     def __init__(self, raw: dict[str, DataFrame], date: dt.date):
         super().__init__()
@@ -68,7 +71,7 @@ class StoredSilver(dict):
 
     def __missing__(self, name: str) -> DataFrame:
         table = self.built[name]
-        if name in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
+        if name in ("crm_cust_info", "crm_prd_info"):
             table = _stored(table, scratch_path(table.sparkSession, name), like=self.raw[name])
         self[name] = table
         return table

@@ -3,11 +3,13 @@
 All joins in the pipeline are single-column equi-joins of a big table (sales,
 customers) against a lookup (dimension, catalogue, parent keys). ``keyed_join``
 measures the lookup first: under a limit of rows and bytes it is broadcast, so
-the big side is never shuffled. Over the limit the join shuffles, and keys of
-the big side that hold a large share of its rows (one product can carry a tenth
-of all sales) are salted: their rows spread over ``salt_buckets`` sub-keys and
-the matching lookup rows are replicated once per sub-key. Rows without a key
-match nothing and are spread in the same way. Each task then hashes its part of
+the big side is never shuffled. Over the limit, the same is done for the keys of
+the big side that hold many of its rows (a thousand customers can place half of
+all order lines): their few lookup rows are broadcast, and only the other rows
+are shuffled. If even these lookup rows are too many, the heavy keys are salted:
+their rows spread over ``salt_buckets`` sub-keys and the matching lookup rows are
+replicated once per sub-key. Rows without a key match nothing and are spread in
+the same way. Each task then hashes its part of
 the lookup, the smaller side, so the large side is neither sorted nor spilled. The heavy keys are found by a
 small job on a sample. Only so many keys can hold a thousandth of all rows, so
 their list is always small enough to pass along as literals.
@@ -25,8 +27,8 @@ from stratabase.session import shuffle_partitions, stored
 BROADCAST_ROWS_CONF = "stratabase.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000  # about 50 MB for a two-column lookup
 BROADCAST_BYTES = 256 << 20  # however few its rows, a larger lookup is not broadcast
-HOT_KEYS = 1000         # most frequent keys checked for salting; any other holds under a thousandth of the rows
-HOT_MIN_ROWS = 100_000  # a key is hot once it holds this many rows
+HOT_KEYS = 1000         # most frequent keys treated apart; any other holds under a thousandth of the rows
+HOT_MIN_ROWS = 10_000   # a key is hot once it holds this many rows
 HOT_SAMPLE = 0.01       # share of rows sampled to find hot keys
 
 
@@ -81,6 +83,17 @@ def keyed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     hot = [r["_hot_key"] for r in hot_keys(hot_from if hot_from is not None else left,
                                            left_key).collect()]
     buckets = salt_buckets or shuffle_partitions(left.sparkSession)
+    is_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
+    hot_right = right.where(F.col(right_key).isin(hot))
+    if hot and fits_broadcast(hot_right, broadcast_limit(left)):
+        return left.where(is_hot).join(F.broadcast(hot_right), cond, how).union(
+            _salted_join(left.where(~is_hot), right, left_key, right_key, cond, how, [], buckets))
+    return _salted_join(left, right, left_key, right_key, cond, how, hot, buckets)
+
+
+def _salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, cond: Column, how: str,
+                 hot: Sequence, buckets: int) -> DataFrame:
+    """A shuffle join in which the rows of ``hot`` keys, and those without a key, spread over ``buckets`` sub-keys."""
     # Content plus input partition: deterministic on retry, and exact copies of a
     # row that arrived in different partitions still spread over the buckets.
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns], F.spark_partition_id())

@@ -190,3 +190,15 @@ def test_lines_with_few_unknown_keys_are_not_shuffled(spark, monkeypatch):
     got = joins.orphans(child, parent, "k", "p")
     assert sorted(r.v for r in got.collect()) == [18, 19, 38, 39]
     assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_rows_of_heavy_keys_stay_where_they_are(spark, monkeypatch, how):
+    for name, value in {"DEFAULT_BROADCAST_ROWS": 3, "HOT_MIN_ROWS": 50, "HOT_SAMPLE": 1.0}.items():
+        monkeypatch.setattr(joins, name, value)
+    # Made-up lines: one key holds most of them, others have none or an unknown one.
+    left = spark.createDataFrame([(7, i) for i in range(400)] + [(i % 20, i) for i in range(100)] + [(None, 1), (99, 2)], "k INT, v INT")
+    right = spark.createDataFrame([(i, f"n{i}") for i in range(15)] + [(7, "dup"), (None, "none")], "rk INT, name STRING")
+    got = joins.keyed_join(left, right, "k", "rk", how)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, left.join(right, left.k == right.rk, how).collect()), key=str)
+    assert "BroadcastHashJoin" in (plan := got._jdf.queryExecution().executedPlan().toString()) and "ShuffledHashJoin" in plan
