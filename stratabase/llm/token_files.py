@@ -5,8 +5,8 @@ delta encoded, row groups and pages have set sizes, and Parquet's page index
 lets a reader fetch the token counts without the tokens, or the tokens of a
 range of documents without the rest.
 
-Texts are cut at blanks and line ends, which no token of these vocabularies
-spans; the tokenizer library encodes each distinct stretch once and a bounded
+Texts are cut at ASCII white space, which no token of these vocabularies
+spans; the tokenizer library encodes each distinct word once and a bounded
 cache keeps the frequent ones.
 """
 
@@ -28,10 +28,12 @@ from stratabase.llm.tables import table, tokenizer_file
 from stratabase.llm.words import row_ranges
 from stratabase.session import scratch_path
 
-#: Stretches of text whose ids a Python worker remembers.
+#: Words whose ids a Python worker remembers.
 CACHED = 300_000
 #: Bytes of text encoded at a time.
 STEP = 8 << 20
+#: What the vocabulary's split pattern finds in lower-case words of printable ASCII characters.
+PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
 
 
 class BatchEncoder:
@@ -40,60 +42,72 @@ class BatchEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.ends_word = np.array([str(self.tokenizer.id_to_token(i)).endswith("</w>")
-                                   for i in range(self.tokenizer.get_vocab_size())])
-        self.known: dict[str, bytes] = {}
+        self.ends_piece = np.array([str(self.tokenizer.id_to_token(i)).endswith("</w>")
+                                    for i in range(self.tokenizer.get_vocab_size())])
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.marks = self.encode_words(pa.array(["", ",", "."], pa.large_string()))
 
-    def look_up(self, stretches: list[str]) -> list[bytes]:
-        """Packed ids of each stretch; the library sees every new word once, whatever its case and end.
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Packed ids of each word."""
+        return pa.array([struct.pack(f"<{len(found)}I", *found.ids) for found in self.tokenizer.encode_batch_fast(
+            words.to_pylist(), add_special_tokens=False)], pa.large_binary())
 
-        Only for ASCII is the order of lower-casing and composing characters of no matter, and
-        a full stop or comma after a letter is always a token of its own.
+    def encode_together(self, words: pa.Array) -> pa.Array:
+        """The same for lower-case words of printable ASCII, which go to the library as one text.
+
+        That is far quicker. The last token of every piece of a word is marked, so the words are
+        told apart by counting their pieces.
         """
-        if len(self.known) > CACHED:  # what this text uses again stays
-            self.known = {s: self.known[s] for s in stretches if s in self.known}
-        known, new, parts = self.known, {}, []
-        for s in stretches:
-            if s not in known:
-                word, end = (s.lower(), "") if s.isascii() else (s, "")
-                if word is not s and word[-1:] in (",", ".") and word[-2:-1].isalpha():
-                    word, end = word[:-1], word[-1]
-                parts.append((s, word, end))
-                for w in (word, end):
-                    if w not in known:
-                        new[w] = None
-        # Plain words go to the library as one text, which is far quicker, and are told apart by their last tokens.
-        plain = [w for w in new if w.isascii() and w.isalpha()]
-        for at in range(0, len(plain), 5000):
-            ids = np.array(self.tokenizer.encode_batch_fast(
-                [" ".join(plain[at:at + 5000])], add_special_tokens=False)[0].ids, "<u4")
-            packed, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            for word, start, stop in zip(plain[at:at + 5000], [0, *ends], ends, strict=False):
-                known[word] = packed[start:stop]
-        words = [w for w in new if w not in known]
-        for at in range(0, len(words), 5000):
-            for word, found in zip(words[at:at + 5000], self.tokenizer.encode_batch_fast(
-                    words[at:at + 5000], add_special_tokens=False), strict=True):
-                known[word] = struct.pack(f"<{len(found)}I", *found.ids)
-        for s, word, end in parts:
-            known[s] = known[word] + known[end]
-        return [known[s] for s in stretches]
+        text = " ".join(words.to_pylist())
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.concatenate([[0], np.flatnonzero(self.ends_piece[ids]) + 1])
+        pieces = np.cumsum(pc.count_substring_regex(words, PIECE).to_numpy(zero_copy_only=False))
+        return packed(np.concatenate([[0], ends[pieces]]), ids)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Packed ids of each word; the library sees only words that aren't remembered."""
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known))).unique()
+        printable = pc.match_substring_regex(new, "^[!-~]+$")
+        for some, encode in ((new.filter(printable), self.encode_together),
+                             (new.filter(pc.invert(printable)), self.encode_words)):
+            for at in range(0, len(some), 5000):
+                part = some[at:at + 5000]
+                self.known = pa.concat_arrays([self.known, part])
+                self.known_ids = pa.concat_arrays([self.known_ids, encode(part)])
+        ids = self.known_ids.take(pc.index_in(words, value_set=self.known))
+        if len(self.known) > CACHED:  # what this text uses stays
+            self.known = words.unique()
+            self.known_ids = ids.take(pc.index_in(self.known, value_set=words))
+        return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """(offsets, ids) of all texts, each followed by ``end_id``; a null text has only that."""
-        stretches = pc.split_pattern_regex(pc.fill_null(texts, "").cast(pa.large_string()), "[ \n]+")
+        """(offsets, ids) of all texts, each followed by ``end_id``; a null text has only that.
+
+        Only for ASCII is the order of lower-casing and composing characters of no matter, and
+        a full stop or comma after a letter is always a token of its own.
+        """
+        stretches = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         distinct = pc.dictionary_encode(stretches.flatten())
-        ids_of = self.look_up(distinct.dictionary.to_pylist())
-        ids_of.append(struct.pack("<I", end_id))
+        words = distinct.dictionary
+        plain = pc.string_is_ascii(words)
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        marked = pc.and_(plain, pc.match_substring_regex(words, "[a-z][,.]$"))
+        mark = pc.if_else(marked, pc.if_else(pc.ends_with(words, ","), 1, 2), 0)
+        words = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words)
+        ids = pc.binary_join_element_wise(self.look_up(words), self.marks.take(mark), pa.scalar(b"", pa.large_binary()))
         # Every text's stretches, then one more entry for its end.
+        ids = pa.concat_arrays([ids, pa.array([struct.pack("<I", end_id)], pa.large_binary())])
         bounds = np.asarray(stretches.offsets) - stretches.offsets[0].as_py()
-        codes = np.insert(np.asarray(distinct.indices), bounds[1:], len(ids_of) - 1)
-        lengths = np.fromiter(map(len, ids_of), np.int64, len(ids_of)) // 4
-        first = np.concatenate([[0], np.cumsum(lengths)])
-        n = lengths[codes]
-        ends = np.cumsum(n)
-        ids = np.frombuffer(b"".join(ids_of), "<i4")[np.repeat(first[codes] - (ends - n), n) + np.arange(n.sum())]
-        return np.concatenate([[0], ends])[np.concatenate([[0], bounds[1:] + np.arange(1, len(texts) + 1)])], ids
+        every = ids.take(pa.array(np.insert(np.asarray(distinct.indices), bounds[1:], len(ids) - 1)))
+        ends = np.frombuffer(every.buffers()[1], np.int64)[:len(every) + 1] // 4
+        return (ends[np.concatenate([[0], bounds[1:] + np.arange(1, len(texts) + 1)])],
+                np.frombuffer(every.buffers()[2], "<i4")[:ends[-1]])
+
+
+def packed(bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """``ids`` cut at ``bounds``, as an array of bytes."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+        None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=1)

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -47,3 +48,26 @@ def test_positions_are_read_without_tokens(spark, documents, vocabulary, scratch
     token_files.write_token_files(documents, f"{scratch}/p", vocabulary, 2)
     plan = token_files.read_positions(spark, f"{scratch}/p")._jdf.queryExecution().executedPlan().toString()
     assert "n_tokens" in plan and "tokens:array" not in plan
+
+
+class Counting:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_printable_words_are_encoded_together(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED", 8)
+    texts = ["It's 3.14, x-12 ''s don't. A,B., <|endoftext|> o'llama\t\r\v 'twas\f\x1c1", None, " \n..,\nCAN'T  we'd've #1's. x-12 ", "Caf\u00e9, na\u00efve."]
+    encoder = token_files.BatchEncoder(vocabulary)
+    encoder.tokenizer = counting = Counting(encoder.tokenizer)
+    for some, given in ((texts[:3], 3), (texts, 5), (texts[2:], 3)):
+        counting.texts = 0
+        offsets, ids = encoder.encode(pa.array(some), 2)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [x for _, x in whole_texts(vocabulary, enumerate(some))]
+        assert counting.texts <= given
