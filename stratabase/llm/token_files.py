@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from stratabase.llm.tables import table, tokenizer_file
 from stratabase.llm.words import row_ranges
@@ -32,8 +32,12 @@ from stratabase.session import scratch_path
 CACHED = 300_000
 #: Bytes of text encoded at a time.
 STEP = 8 << 20
-#: What the vocabulary's split pattern finds in lower-case words of printable ASCII characters.
-PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
+#: Words of printable ASCII characters and accented Latin letters, each of which has one lower-case letter.
+SIMPLE = "^[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
+#: The lower-case letters of such words.
+LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff"
+#: What the vocabulary's split pattern finds in such words once they are in lower case.
+PIECE = f"('s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+)"
 
 
 class BatchEncoder:
@@ -42,6 +46,12 @@ class BatchEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # For words that are already in lower case and cut into pieces, which is the slower half of the work.
+        self.merger = Tokenizer.from_file(path)
+        self.merger.encode_special_tokens = True
+        self.merger.normalizer = None
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_piece = np.array([str(self.tokenizer.id_to_token(i)).endswith("</w>")
                                     for i in range(self.tokenizer.get_vocab_size())])
         self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
@@ -53,27 +63,29 @@ class BatchEncoder:
             words.to_pylist(), add_special_tokens=False)], pa.large_binary())
 
     def encode_together(self, words: pa.Array) -> pa.Array:
-        """The same for lower-case words of printable ASCII, which go to the library as one text.
+        """The same for simple words in lower case, which go to the library as one text.
 
         That is far quicker. The last token of every piece of a word is marked, so the words are
         told apart by counting their pieces.
         """
-        text = " ".join(words.to_pylist())
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        words = pc.replace_substring_regex(words, PIECE, r"\1 ")
+        text = str(words.buffers()[2], "utf-8")  # the pieces of all words, one after the other
+        ids = np.array(self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.concatenate([[0], np.flatnonzero(self.ends_piece[ids]) + 1])
-        pieces = np.cumsum(pc.count_substring_regex(words, PIECE).to_numpy(zero_copy_only=False))
+        pieces = np.cumsum(pc.count_substring(words, " ").to_numpy(zero_copy_only=False))
         return packed(np.concatenate([[0], ends[pieces]]), ids)
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """Packed ids of each word; the library sees only words that aren't remembered."""
         new = words.filter(pc.invert(pc.is_in(words, value_set=self.known))).unique()
-        printable = pc.match_substring_regex(new, "^[!-~]+$")
-        for some, encode in ((new.filter(printable), self.encode_together),
-                             (new.filter(pc.invert(printable)), self.encode_words)):
+        simple = pc.match_substring_regex(new, SIMPLE)
+        known, known_ids = [self.known], [self.known_ids]
+        for some, encode in ((new.filter(simple), self.encode_together),
+                             (new.filter(pc.invert(simple)), self.encode_words)):
             for at in range(0, len(some), 5000):
-                part = some[at:at + 5000]
-                self.known = pa.concat_arrays([self.known, part])
-                self.known_ids = pa.concat_arrays([self.known_ids, encode(part)])
+                known.append(some[at:at + 5000])
+                known_ids.append(encode(known[-1]))
+        self.known, self.known_ids = pa.concat_arrays(known), pa.concat_arrays(known_ids)
         ids = self.known_ids.take(pc.index_in(words, value_set=self.known))
         if len(self.known) > CACHED:  # what this text uses stays
             self.known = words.unique()
@@ -83,15 +95,15 @@ class BatchEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of all texts, each followed by ``end_id``; a null text has only that.
 
-        Only for ASCII is the order of lower-casing and composing characters of no matter, and
-        a full stop or comma after a letter is always a token of its own.
+        Only for simple words is the order of lower-casing and composing characters of no matter,
+        and a full stop or comma after a letter is always a token of its own.
         """
         stretches = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         distinct = pc.dictionary_encode(stretches.flatten())
         words = distinct.dictionary
-        plain = pc.string_is_ascii(words)
-        words = pc.if_else(plain, pc.ascii_lower(words), words)
-        marked = pc.and_(plain, pc.match_substring_regex(words, "[a-z][,.]$"))
+        simple = pc.match_substring_regex(words, SIMPLE)
+        words = pc.if_else(simple, pc.utf8_lower(words), words)
+        marked = pc.and_(simple, pc.match_substring_regex(words, f"[{LETTERS}][,.]$"))
         mark = pc.if_else(marked, pc.if_else(pc.ends_with(words, ","), 1, 2), 0)
         words = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words)
         ids = pc.binary_join_element_wise(self.look_up(words), self.marks.take(mark), pa.scalar(b"", pa.large_binary()))

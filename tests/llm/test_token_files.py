@@ -71,3 +71,13 @@ def test_printable_words_are_encoded_together(vocabulary, monkeypatch):
         offsets, ids = encoder.encode(pa.array(some), 2)
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [x for _, x in whole_texts(vocabulary, enumerate(some))]
         assert counting.texts <= given
+
+
+def test_accented_words_are_encoded_together(vocabulary):
+    texts = ["\u00c9l\u00e8ve, gar\u00e7on. Stra\u00dfe \u00c6SIR l'\u00e9t\u00e9 \u00dcbung's 'r\u00e9 \u00f8re3\u00ff,", "na\u00efve \u00d7 \u00f7 e\u0301t\u00e9 \u0130stanbul \u00aa\u00b5"]
+    encoder = token_files.BatchEncoder(vocabulary)
+    encoder.tokenizer = counting = Counting(encoder.tokenizer)
+    for some, given in ((texts[:1], 0), (texts, 5)):
+        offsets, ids = encoder.encode(pa.array(some), 2)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [x for _, x in whole_texts(vocabulary, enumerate(some))]
+        assert counting.texts <= given
