@@ -55,7 +55,7 @@ def audit_column(df: DataFrame, loaded_at: dt.datetime, name: str = "dwh_create_
 def write_counted(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> int:
     """Overwrite ``path`` with ``df`` and return the rows written, counted during the write."""
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd")
     parts = list(partition_by)
     if parts:
         writer = writer.partitionBy(*parts)
