@@ -7,9 +7,10 @@ a journal, in one step. Only what the journal lists is ever read, so a delivery
 that stops half-way leaves no trace and can be applied again, and one that is
 listed is not applied twice.
 
-Order lines whose customer or product is still unknown wait apart from the
-fact. The next delivery takes them up again, so earlier lines receive their
-keys without the fact being rewritten.
+Order lines whose customer or product is still unknown when they arrive are
+stored apart from the others. They receive the keys that came later whenever the
+fact is read, and only the keys they lack are looked up. So no line is written or
+looked up again by later deliveries, however many lines never find their key.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratabase.functions.cleanse import key_tail
-from stratabase.operators.joins import keyed_join
+from stratabase.operators.joins import keyed_join, lookup_keys
 from stratabase.operators.sequence import dense_sequence
 from stratabase.plans.gold import fact_columns, keyed_sales
 from stratabase.plans.silver import clean_sales
@@ -59,7 +60,17 @@ class GrowingStar:
     def fact(self) -> DataFrame:
         """All order lines delivered so far, with the keys known by now."""
         parts = [d.part for d in self.deliveries()]
-        return fact_columns(self._lines(parts, settled=True).unionByName(self._lines(parts[-1:], settled=False)))
+        late = self._lines(parts, settled=False)
+        late = self._fill(late, "sls_prd_key", "product_key", self._read("product_keys", parts, PRODUCT_KEYS_DDL))
+        late = self._fill(late, "sls_cust_id", "customer_key", self._read("customer_keys", parts, CUSTOMER_KEYS_DDL))
+        return fact_columns(self._lines(parts, settled=True).unionByName(late))
+
+    @staticmethod
+    def _fill(lines: DataFrame, business_key: str, key: str, known: DataFrame) -> DataFrame:
+        """``lines`` with the ``key`` that they lacked, where it is known by now; the others are left as they are."""
+        lacking = F.col(key).isNull() & F.col(business_key).isNotNull()
+        filled = lookup_keys(lines.where(lacking).drop(key), known, business_key, known.columns[1], key)
+        return lines.where(~lacking).unionByName(filled)
 
     def _lines(self, parts: list[str], settled: bool) -> DataFrame:
         lines = self._read("lines", parts, f"{LINES_DDL}, settled BOOLEAN")
@@ -69,7 +80,7 @@ class GrowingStar:
         """Add the raw rows of one delivery; false if it was applied before.
 
         New customers are numbered onward by id, new products by number. A line
-        without an id needs no key, so it never waits.
+        without an id needs no key, so it counts as settled.
         """
         done = self.deliveries()
         if any(d.delivery == delivery for d in done):
@@ -85,13 +96,11 @@ class GrowingStar:
                                        last.products if last else 0, f"{self.root}/product_keys/part={part}")
 
         parts = [*earlier, part]
-        waiting = self._lines(earlier[-1:], settled=False).drop("product_key", "customer_key")
-        lines = keyed_sales(clean_sales(sales).unionByName(waiting),
-                            self._read("product_keys", parts, PRODUCT_KEYS_DDL),
+        lines = keyed_sales(clean_sales(sales), self._read("product_keys", parts, PRODUCT_KEYS_DDL),
                             self._read("customer_keys", parts, CUSTOMER_KEYS_DDL))
         settled = ((F.col("product_key").isNotNull() | F.col("sls_prd_key").isNull())
                    & (F.col("customer_key").isNotNull() | F.col("sls_cust_id").isNull()))
-        lines.select(*columns(LINES_DDL), settled.alias("settled")).write.partitionBy("settled").parquet(f"{self.root}/lines/part={part}")
+        write_counted(lines.select(*columns(LINES_DDL), settled.alias("settled")), f"{self.root}/lines/part={part}", ["settled"])
 
         entry = [(len(done) + 1, delivery, part, customer_count, product_count)]
         self.spark.createDataFrame(entry, struct(JOURNAL_DDL)).coalesce(1).write.mode("append").parquet(f"{self.root}/journal")

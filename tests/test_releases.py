@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from extracts import AS_OF, data_dir
 from stratabase.plans import growing, pipelines
@@ -125,3 +126,6 @@ def test_growing_star(spark, scratch, monkeypatch):
     # Customers 1 and 6 follow 5 and 7; products P0 and P1 follow P2.
     assert sorted(keys(), key=str) == sorted([("a", 1, 1), ("a", 1, 1), ("b", 3, 4), ("c", 1, None), ("d", 2, 3), ("e", 1, None)], key=str)
     assert {r.customer_id: r.customer_key for r in star.customer_keys().collect()} == {5: 1, 7: 2, 1: 3, 6: 4}
+    # Each line is stored once, whether its keys come late or never.
+    parts = [d.part for d in star.deliveries()]
+    assert spark.read.parquet(f"{scratch}/lines").where(F.col("part").isin(parts)).count() == 6
