@@ -129,3 +129,12 @@ def test_growing_star(spark, scratch, monkeypatch):
     # Each line is stored once, whether its keys come late or never.
     parts = [d.part for d in star.deliveries()]
     assert spark.read.parquet(f"{scratch}/lines").where(F.col("part").isin(parts)).count() == 6
+
+
+def test_tables_are_written_small(spark, scratch):
+    """A table takes less room than Spark's default compression gives it, and its rows are counted."""
+    rows = spark.range(200_000).selectExpr("concat('SO', lpad(id, 11, '0')) AS order_number", "id * 7919 % 1000 AS amount").coalesce(1)
+    rows.write.option("compression", "snappy").parquet(f"{scratch}/default")
+    assert catalog.write_counted(rows, f"{scratch}/table") == 200_000
+    sizes = {name: spark.read.format("binaryFile").load(f"{scratch}/{name}/*.parquet").agg(F.sum("length")).first()[0] for name in ("default", "table")}
+    assert sizes["table"] < 0.9 * sizes["default"]
