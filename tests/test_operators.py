@@ -202,3 +202,19 @@ def test_rows_of_heavy_keys_stay_where_they_are(spark, monkeypatch, how):
     got = joins.keyed_join(left, right, "k", "rk", how)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, left.join(right, left.k == right.rk, how).collect()), key=str)
     assert "BroadcastHashJoin" in (plan := got._jdf.queryExecution().executedPlan().toString()) and "ShuffledHashJoin" in plan
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_only_rows_of_rare_keys_are_shuffled(spark, monkeypatch, how):
+    for name, value in {"DEFAULT_BROADCAST_ROWS": 15, "HOT_KEYS": 2, "FREQUENT_SAMPLE": 0.999999}.items():
+        monkeypatch.setattr(joins, name, value)
+    # Made-up lines: ten keys with 50 rows each (one of them unknown), 40 with a single row, and some without a key.
+    left = spark.createDataFrame([(i % 10, i) for i in range(500)] + [(100 + i, i) for i in range(40)] + [(None, 1)] * 3, "k INT, v INT")
+    right = spark.createDataFrame([(i, f"n{i}") for i in range(1, 130)] + [(7, "dup"), (None, "none")], "rk INT, name STRING")
+    assert {r[0] for r in joins.frequent_keys(left, "k", 15).collect()} == {*range(10)}
+    got = joins.keyed_join(left, right, "k", "rk", how, many_per_key=True)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, left.join(right, left.k == right.rk, how).collect()), key=str)
+    salted = []
+    monkeypatch.setattr(joins, "_salted_join", lambda rows, *rest: salted.append(rows.count()) or rows)
+    joins.keyed_join(left, right, "k", "rk", "left_semi", many_per_key=True)
+    assert salted == [43]
