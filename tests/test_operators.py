@@ -218,3 +218,14 @@ def test_only_rows_of_rare_keys_are_shuffled(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "_salted_join", lambda rows, *rest: salted.append(rows.count()) or rows)
     joins.keyed_join(left, right, "k", "rk", "left_semi", many_per_key=True)
     assert salted == [43]
+
+
+def test_large_lookups_on_one_key_share_a_shuffle(spark, tiny_broadcast_limit):
+    # Made-up customers: one twice in a lookup, one in neither, one without a number.
+    master = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), (None, 4)], "k STRING, v INT")
+    ages = spark.createDataFrame([("a", 30), ("a", 31), ("b", 40), (None, 50)], "ka STRING, age INT")
+    places = spark.createDataFrame([("a", "x"), ("a", "y"), ("z", "w")], "kp STRING, place STRING")
+    got = joins.enrich(master, [(ages, "k", "ka"), (places, "k", "kp")])
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    want = master.join(ages, master.k == ages.ka, "left").join(places, master.k == places.kp, "left")
+    assert got.columns == want.columns and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
