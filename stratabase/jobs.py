@@ -55,7 +55,7 @@ def _version(spark: SparkSession, source_dir: str) -> tuple:
 
 def _stored(df: DataFrame, path: str, like: DataFrame | None = None) -> DataFrame:
     """``df`` as a Parquet table at ``path``, which reports can scan by column."""
-    (df if like is None else spread(df, like=like)).write.parquet(path)
+    (df if like is None else spread(df, like=like)).write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -52,3 +52,9 @@ def test_surrogate_keys_use_no_global_row_number(spark, sf_dir):
     for df in (jobs.dim_customers(spark, sf_dir), jobs.dim_products(spark, sf_dir)):
         plan = _plan(df)
         assert "row_number" not in plan
+
+
+def test_stored_star_tables_use_zstandard(spark, tmp_path):
+    rows = spark.range(10).toDF("customer_key")
+    assert jobs._stored(rows, str(tmp_path / "rows")).count() == 10
+    assert all(f.name.endswith(".zstd.parquet") for f in (tmp_path / "rows").glob("part-*"))
